@@ -5,27 +5,31 @@ independently of Spark, so tests can compare the two.  The run is the
 default one: incremental keys, held back on ``20240401``.
 """
 
-# The run's well-formed lines as typed rows.
-RUN_FEED_SQL = r"""
+
+def feed_sql(where: str) -> str:
+    """Well-formed lines of the feed_lines rows matching ``where``, typed."""
+    return f"""
 SELECT object_key, line_no,
        nullif(f[1], '') AS device_id,
        nullif(f[2], '') AS individual_id,
        nullif(f[3], '') AS household_id,
-       CASE WHEN regexp_full_match(toks[-2], '[0-9]{8}')
+       CASE WHEN regexp_full_match(toks[-2], '[0-9]{{8}}')
             THEN strftime(try_strptime(toks[-2], '%Y%m%d'), '%Y-%m-%d') END AS feed_date,
        toks[-3] AS dataset_type
 FROM (
   SELECT object_key, line_no, string_split(line, chr(9)) AS f,
          string_split(regexp_replace(object_key, '_+$', ''), '_') AS toks
   FROM feed_lines
-  WHERE starts_with(object_key, 'stage/idgraph/incr/') AND NOT contains(object_key, '20240401')
+  WHERE {where}
 )
 WHERE len(f) = 3
 """
 
-# Candidate Y pieces of each run line, missing individuals included.
-RUN_PIECES_SQL = f"""
-WITH feed AS ({RUN_FEED_SQL}),
+
+def pieces_sql(feed: str) -> str:
+    """Candidate Y pieces of each feed row, missing individuals included."""
+    return f"""
+WITH feed AS ({feed}),
 packed AS (
   SELECT *, CASE WHEN household_id = 'UNMATCHED' THEN device_id
                  ELSE coalesce(device_id, 'null') || '::' || coalesce(household_id, 'null') END AS p
@@ -37,6 +41,7 @@ SELECT object_key, line_no, individual_id, dataset_type, feed_date,
 FROM packed WHERE p IS NOT NULL
 """
 
+
 _CLASSES = """
     CASE WHEN length(piece) = 49 AND starts_with(piece, 'hY') THEN 'HOUSEH'
          WHEN dataset_type = 'Cookie' THEN 'COOKIE' ELSE 'DEVICE' END AS node_y_type,
@@ -44,9 +49,11 @@ _CLASSES = """
          WHEN dataset_type = 'Cookie' THEN 'NM' ELSE 'MB' END AS node_y_provider
 """
 
-# The run's distinct edges.
-RUN_EDGES_SQL = f"""
-WITH pieces AS ({RUN_PIECES_SQL}),
+
+def edges_sql(feed: str) -> str:
+    """The distinct edges of the feed rows."""
+    return f"""
+WITH pieces AS ({pieces_sql(feed)}),
 typed AS (SELECT *, {_CLASSES} FROM pieces WHERE individual_id IS NOT NULL)
 SELECT DISTINCT 'LV' AS NodeXProvider, 'LV' || individual_id AS NodeXIdVal, 'INDL' AS NodeXIdType,
   'LV' AS LinkProvider, 'DT' AS LinkProviderType, substring(individual_id, 1, 2) AS LinkProviderCustomVal,
@@ -55,6 +62,18 @@ SELECT DISTINCT 'LV' AS NodeXProvider, 'LV' || individual_id AS NodeXIdVal, 'IND
 FROM typed WHERE node_y_type <> 'HOUSEH'
 """
 
+
+# The run's well-formed lines as typed rows.
+RUN_FEED_SQL = feed_sql(
+    "starts_with(object_key, 'stage/idgraph/incr/') AND NOT contains(object_key, '20240401')"
+)
+
+# Candidate Y pieces of each run line, missing individuals included.
+RUN_PIECES_SQL = pieces_sql(RUN_FEED_SQL)
+
+# The run's distinct edges.
+RUN_EDGES_SQL = edges_sql(RUN_FEED_SQL)
+
 # The run's edges when missing values add no piece.
 RUN_EDGES_SKIP_MISSING_SQL = f"""
 WITH feed AS ({RUN_FEED_SQL}),
