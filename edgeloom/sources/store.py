@@ -78,9 +78,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def partition_dirs(root: str, dates: list[str], types: list[str], subdir: str = "LV/incr") -> list[str]:
+# Directory name Spark gives a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def partition_dirs(root: str, dates: list[str | None], types: list[str], subdir: str = "LV/incr") -> list[str]:
     base = store_path(root, subdir)
-    return [f"{base}/date={d}/type={t}" for d in dates for t in types]
+    return [f"{base}/date={NULL_PARTITION if d is None else d}/type={t}" for d in dates for t in types]
 
 
 def read_store(
