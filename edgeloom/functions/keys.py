@@ -17,9 +17,15 @@ def _col(c: Column | str) -> Column:
 
 
 def key_token(key: Column | str, k: int) -> Column:
-    """The k-th ``_``-separated token of ``key`` counted from the right."""
-    tokens = F.split(F.regexp_replace(_col(key), "_+$", ""), "_", -1)
-    return F.try_element_at(tokens, F.lit(-k))
+    """The k-th ``_``-separated token of ``key`` counted from the right.
+
+    Built from ``rtrim`` and ``substring_index`` rather than a regular
+    expression, since it runs once per feed line.
+    """
+    s = F.rtrim(_col(key), F.lit("_"))
+    separators = F.length(s) - F.length(F.replace(s, F.lit("_"), F.lit("")))
+    token = F.substring_index(F.substring_index(s, "_", -k), "_", 1)
+    return F.when(separators >= k - 1, token)
 
 
 def date_token(key: Column | str) -> Column:

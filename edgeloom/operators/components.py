@@ -19,7 +19,7 @@ all its leaves, is the component's smallest node.
 Every step emits at most one edge per input edge plus one per node, so a
 hot node (a device shared by millions) costs work linear in its degree;
 its join partition is the skewed one that adaptive execution splits.
-Each round's edges are checkpointed to the shared folder, which cuts the
+Each round's edges are written to the shared folder, which cuts the
 lineage and survives executor loss.
 """
 
@@ -61,13 +61,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _converged(edges: DataFrame) -> bool:
-    """A star forest: every ``hi`` has one ``lo``, and no ``lo`` is a ``hi``."""
-    shared_leaf = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    if not shared_leaf.isEmpty():
-        return False
-    los = edges.select(F.col("lo").alias("n")).distinct()
-    his = edges.select(F.col("hi").alias("n")).distinct()
-    return los.join(his, "n", "left_semi").isEmpty()
+    """A star forest: every ``hi`` has one ``lo``, and no ``lo`` is a ``hi``.
+
+    One aggregation over both ends of every edge answers both questions.
+    """
+    ends = edges.select(
+        F.inline(
+            F.array(
+                F.struct(F.col("hi").alias("n"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo")),
+                F.struct(F.col("lo").alias("n"), F.lit(0).alias("as_hi"), F.lit(1).alias("as_lo")),
+            )
+        )
+    )
+    per_node = ends.groupBy("n").agg(F.sum("as_hi").alias("his"), F.max("as_lo").alias("lo"))
+    return per_node.where((F.col("his") > 1) | ((F.col("his") > 0) & (F.col("lo") > 0))).isEmpty()
 
 
 def connected_components(pairs: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:

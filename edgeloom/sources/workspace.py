@@ -1,7 +1,9 @@
 """The shared folder jobs write to: the session's ``spark.checkpoint.dir``.
 
 On a cluster that setting names storage every executor can reach, which is
-where written tables, store roots and lineage cuts belong.  A session
+where written tables, store roots and lineage cuts belong.  Nothing is
+ever removed from it by this package; a run's folders are new and named
+by purpose, so the caller's retention policy decides how long they stay.  A session
 without it (a local or test session) gets a fresh folder of its own, which
 is also registered as its checkpoint directory.
 """
@@ -34,11 +36,15 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/edgeloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and forget its lineage.
+def cut_lineage(df: DataFrame, purpose: str = "lineage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
 
-    Reliable checkpoints survive the loss of the executors that computed
-    them, unlike cached or locally checkpointed blocks.
+    The result has no lineage to recompute and survives the loss of the
+    executors that produced it, unlike cached or locally checkpointed
+    blocks; unlike ``checkpoint()`` on an uncached frame it computes the
+    data once, and the written files give adaptive execution real sizes.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
