@@ -31,14 +31,16 @@ from pyspark.sql import functions as F
 from edgeloom.sources.workspace import cut_lineage
 
 
-def _normalise(pairs: DataFrame) -> DataFrame:
-    return (
-        pairs.select(F.least("a", "b").alias("lo"), F.greatest("a", "b").alias("hi"))
-        .where(F.col("lo") != F.col("hi"))
-        .distinct()
+def _orient(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("a", "b").alias("lo"), F.greatest("a", "b").alias("hi")).where(
+        F.col("lo") != F.col("hi")
     )
 
 
+def _normalise(pairs: DataFrame) -> DataFrame:
+    return _orient(pairs).distinct()
+
+
 def _min_smaller(edges: DataFrame) -> DataFrame:
     """m(u) for every node with a smaller neighbour: (node, m)."""
     return edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
@@ -47,7 +49,9 @@ def _min_smaller(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     m = _min_smaller(edges)
     joined = edges.join(m, edges["lo"] == m["node"], "left")
-    return _normalise(
+    # Repeated edges do not change Small-Star's result, so the distinct
+    # waits for the end of the round.
+    return _orient(
         joined.select(F.coalesce(F.col("m"), F.col("lo")).alias("a"), F.col("hi").alias("b"))
     )
 
@@ -86,11 +90,11 @@ def connected_components(pairs: DataFrame, nodes: DataFrame | None = None, max_r
     order, byte order of the UTF-8 text.
     """
     pairs = pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    edges = cut_lineage(_normalise(pairs))
+    edges = cut_lineage(_normalise(pairs), "components")
     for _ in range(max_rounds):
+        edges = cut_lineage(_small_star(_large_star(edges)), "components")
         if _converged(edges):
             break
-        edges = cut_lineage(_small_star(_large_star(edges)))
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     labels = edges.select(F.col("hi").alias("node"), F.col("lo").alias("cluster")).unionByName(

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.sources.workspace import cut_lineage
+
 
 def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
     counters = pd.Series(dtype="int64")
@@ -55,10 +57,9 @@ def frequent_items(items: DataFrame, column: str, min_share: float, max_error: f
     )
     # The merged summaries hold at most k counters per task, so they are
     # small; the row total is one number read back from them.
-    merged = (
-        summaries.groupBy("item")
-        .agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
-        .persist()
+    merged = cut_lineage(
+        summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows")),
+        "frequent-items",
     )
     n = merged.where(F.col("item").isNull()).agg(F.sum("rows")).first()[0] or 0
     return merged.where(

@@ -25,7 +25,7 @@ from edgeloom.plans.runs import run_feed
 from edgeloom.sources import manifest as M
 from edgeloom.sources.lines import field_count, malformed_lines, parse_feed, typed_fields
 from edgeloom.sources.tables import FEED_LINES, STAGED_FILES, read_table
-from edgeloom.sources.workspace import fresh_dir
+from edgeloom.sources.workspace import cut_lineage, fresh_dir
 
 
 class MalformedFeedError(ValueError):
@@ -190,10 +190,14 @@ def duplicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     with one representative, never with each other.
     """
     lines = _lines(spark, tables_dir).select("object_key", "line_no", "line")
-    finger = lines.groupBy("object_key").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.hash("line", "line_no").cast("decimal(38,0)")).alias("h2"),
+    # One row per file, written once and read twice.
+    finger = cut_lineage(
+        lines.groupBy("object_key").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)")).alias("h1"),
+            F.sum(F.hash("line", "line_no").cast("decimal(38,0)")).alias("h2"),
+        ),
+        "file-fingerprints",
     )
     groups = finger.groupBy("lines", "h1", "h2").agg(
         F.min("object_key").alias("same_as"), F.count(F.lit(1)).alias("members")

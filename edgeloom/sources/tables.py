@@ -22,8 +22,8 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry per-row parsing or explosion work.
-ROW_HEAVY = {FEED_LINES, SOR_EDGES}
+# Tables whose rows carry per-row parsing and explosion work.
+ROW_HEAVY = {FEED_LINES}
 
 
 def spread(df: DataFrame) -> DataFrame:
