@@ -11,36 +11,12 @@ N summarised rows.  Only the small summaries cross the shuffle.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edgeloom.sources.workspace import cut_lineage
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    counters = pd.Series(dtype="int64")
-    rows = 0
-    for pdf in batches:
-        values = pdf["item"]
-        rows += len(values)
-        counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-        if len(counters) > k:
-            # Decrement every counter by the (k+1)-th largest count; this
-            # keeps at most k counters and charges each item at most
-            # (rows seen) / (k+1) in total.
-            cut = counters.nlargest(k + 1).iloc[-1]
-            counters = counters[counters > cut] - cut
-    out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values})
-    out["rows"] = 0
-    yield pd.concat(
-        [out, pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})],
-        ignore_index=True,
-    )
-
-
 def frequent_items(items: DataFrame, column: str, min_share: float, max_error: float) -> DataFrame:
     """Values of ``column`` holding at least ``min_share`` of the rows.
 
@@ -51,10 +27,30 @@ def frequent_items(items: DataFrame, column: str, min_share: float, max_error: f
     ``1/max_error`` counters per task.
     """
     k = int(math.ceil(1.0 / max_error))
+
+    # Nested and self-contained, so it ships to Python workers by value.
+    def misra_gries(batches):
+        import pandas as pd
+
+        counters = pd.Series(dtype="int64")
+        rows = 0
+        for pdf in batches:
+            values = pdf["item"]
+            rows += len(values)
+            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
+            if len(counters) > k:
+                # Decrement every counter by the (k+1)-th largest count:
+                # at most k counters stay, and each item is charged at
+                # most (rows seen) / (k+1) in total.
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values})
+        out["rows"] = 0
+        total = pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})
+        yield pd.concat([out, total], ignore_index=True)
+
     src = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
-    summaries = src.mapInPandas(
-        lambda it: _misra_gries(it, k), schema="item string, count long, rows long"
-    )
+    summaries = src.mapInPandas(misra_gries, schema="item string, count long, rows long")
     # The merged summaries hold at most k counters per task, so they are
     # small; the row total is one number read back from them.
     merged = cut_lineage(
