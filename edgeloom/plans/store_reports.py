@@ -34,6 +34,14 @@ def check_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def store_layout(spark: SparkSession, root: str) -> DataFrame:
+    """Files and rows in each date and type directory of a store on disk."""
+    back = read_store(spark, root, with_file=True)
+    return back.groupBy("date", "type").agg(
+        F.count_distinct("part_file").alias("files"), F.count(F.lit(1)).alias("rows")
+    )
+
+
 def node_counts_by_date(edges: DataFrame) -> DataFrame:
     """Distinct X and Y nodes per date and node type."""
     ends = F.array(

@@ -85,3 +85,22 @@ def test_upsert_twice_changes_nothing(spark, data_root, tmp_path):
     second = P.read_edge_table(spark, target).count()
     assert P.upsert_edges(spark, target, edge_build(spark, tables)) == 0
     assert P.read_edge_table(spark, target).count() == second >= first
+
+
+def test_store_layout_reads_back_directories(spark, tmp_path):
+    root = str(tmp_path / "store")
+    schema = ",".join(f"{c} string" for c in EDGE_COLUMNS)
+    rows = [
+        ["LV", f"LVa{i}", "INDL", "LV", "DT", "a", "NM", f"NMc{i}", "COOKIE", "2024-01-0" + str(1 + i % 2), "merge"]
+        for i in range(20)
+    ] + [["LV", "LV0", "INDL", "LV", "DT", "0", "NM", "NMz", "COOKIE", "2024-01-01", "detach"]]
+    write_edges(spark.createDataFrame(rows, schema), root, 3)
+    got = {(r.date, r.type): (r.files, r.rows) for r in P.store_layout(spark, root).collect()}
+    assert {k: v[1] for k, v in got.items()} == {
+        ("2024-01-01", "merge"): 10, ("2024-01-02", "merge"): 10, ("2024-01-01", "detach"): 1}
+    assert all(1 <= f <= 3 for f, _ in got.values())
+    for d, _, files in os.walk(root):
+        for f in files:
+            if f.endswith(".csv"):
+                rel = os.path.relpath(d, root)
+                assert rel.startswith("LV/incr/date=") and "/type=" in rel
