@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions import ids
 
-# The edge contract, in output order.  The first nine columns go into the
+# The edge columns, in output order.  The first nine columns go into the
 # files; date and type are directory names of the store.
 EDGE_FILE_COLUMNS = [
     "NodeXProvider",
@@ -84,7 +84,7 @@ def edge_keys(feed: DataFrame, skip_missing: bool = False) -> DataFrame:
 
 
 def edges_from_keys(keys: DataFrame) -> DataFrame:
-    """The eleven edge columns, in contract order, from :func:`edge_keys`."""
+    """The eleven edge columns, in output order, from :func:`edge_keys`."""
     return keys.select(
         F.lit(ids.X_PROVIDER).alias("NodeXProvider"),
         ids.node_key(F.lit(ids.X_PROVIDER), "individual_id").alias("NodeXIdVal"),

@@ -52,7 +52,7 @@ def assert_well_formed(lines: DataFrame) -> None:
 
     Every line's field count is checked, whichever columns a later step
     reads, so column pruning cannot let a short or long line through.
-    Only the offending file names reach the driver.
+    Only the offending file names reach the Spark driver.
     """
     bad = malformed_by_file(lines).select("object_key").orderBy("object_key")
     files = [r.object_key for r in bad.collect()]

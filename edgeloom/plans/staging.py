@@ -2,7 +2,7 @@
 
 Staged objects are few compared with their lines, but the listing still
 grows with the data; every report is a scan, a grouped aggregate or a join
-on the object URI, and none brings the listing to the driver.
+on the object URI, and none brings the listing to the Spark driver.
 """
 
 from __future__ import annotations

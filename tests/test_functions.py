@@ -8,7 +8,7 @@ from edgeloom.functions import ids
 from edgeloom.functions.keys import key_token, strict_date
 
 
-def tokens_reference(key, k):
+def tokens_by_rule(key, k):
     if key is None:
         return None
     parts = key.rstrip("_").split("_")
@@ -25,7 +25,7 @@ def test_key_tokens_follow_the_rule(spark, keys):
     got = df.select("key", *[key_token("key", k).alias(f"t{k}") for k in (1, 2, 3, 4)]).collect()
     for row in got:
         for k in (1, 2, 3, 4):
-            assert row[f"t{k}"] == tokens_reference(row.key, k), (row.key, k)
+            assert row[f"t{k}"] == tokens_by_rule(row.key, k), (row.key, k)
 
 
 def test_strict_dates(spark):
