@@ -65,22 +65,24 @@ def classify_pieces(pairs: DataFrame) -> DataFrame:
     ).withColumn("node_y_id", ids.node_key("node_y_provider", "piece"))
 
 
-def edge_keys(feed: DataFrame, skip_missing: bool = False) -> DataFrame:
+def edge_keys(feed: DataFrame, skip_missing: bool = False, keep: list[str] | None = None) -> DataFrame:
     """The varying parts of every edge of the feed rows, before the distinct.
 
     ``feed`` needs device_id, individual_id, household_id, dataset_type and
     feed_date (``yyyy-MM-dd`` text).  Returns individual_id, node_y_provider,
     node_y_type, piece and feed_date: every edge column is a function of
     these, so a distinct over them is a distinct over the edges while the
-    shuffle carries no constant columns.
+    shuffle carries no constant columns.  ``keep`` names extra columns of
+    ``feed`` to carry along (such as the source file).
     """
+    keep = keep or []
     pieces = explode_pieces(
-        feed.select("device_id", "individual_id", "household_id", "dataset_type", "feed_date")
+        feed.select(*keep, "device_id", "individual_id", "household_id", "dataset_type", "feed_date")
         .where(F.col("individual_id").isNotNull()),
         skip_missing=skip_missing,
     )
     typed = classify_pieces(pieces).where(F.col("node_y_type") != ids.HOUSEHOLD_TYPE)
-    return typed.select("individual_id", "node_y_provider", "node_y_type", "piece", "feed_date")
+    return typed.select(*keep, "individual_id", "node_y_provider", "node_y_type", "piece", "feed_date")
 
 
 def edges_from_keys(keys: DataFrame) -> DataFrame:

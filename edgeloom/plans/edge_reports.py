@@ -14,9 +14,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgeloom.functions import ids
-from edgeloom.operators.edges import NULL_NODES, classify_pieces, explode_pieces, merges
+from edgeloom.operators.edges import (
+    EDGE_FILE_COLUMNS,
+    NULL_NODES,
+    classify_pieces,
+    edge_keys,
+    explode_pieces,
+    merges,
+)
 from edgeloom.operators.sketches import frequent_items
 from edgeloom.plans.runs import run_edges, run_feed
+from edgeloom.sources.tables import SOR_EDGES, read_table
 
 
 def edge_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -199,3 +207,47 @@ def opt_out_share_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("individual_id") == ids.OPT_OUT_INDIVIDUAL).alias("opt_outs"),
     )
     return counts.withColumn("share", F.col("opt_outs") / F.col("lines"))
+
+
+def edges_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each file of the run contributes: its well-formed lines, the
+    distinct edges it produces (an edge is its columns without the file),
+    and how many of those no other file of the run produces, to spot
+    deliveries that add little or that flood the run.
+
+    Edges are attributed through one grouping on (edge, file), then one on
+    the edge alone, so a file shared by most edges never gathers in a task.
+    """
+    feed = run_feed(spark, tables_dir)
+    keyed = edge_keys(feed.withColumnRenamed("object_key", "_file").select(
+        "_file", "device_id", "individual_id", "household_id", "dataset_type", "feed_date"
+    ), keep=["_file"])
+    per_file_edge = keyed.distinct()
+    edge_cols = ["individual_id", "node_y_provider", "node_y_type", "piece", "feed_date"]
+    sharing = per_file_edge.groupBy(*edge_cols).agg(F.count(F.lit(1)).alias("files"))
+    attributed = per_file_edge.join(sharing, edge_cols)
+    per_file = attributed.groupBy("_file").agg(
+        F.count(F.lit(1)).alias("edges"),
+        F.count_if(F.col("files") == 1).alias("unique_edges"),
+    )
+    lines = feed.groupBy(F.col("object_key").alias("_file")).agg(F.count(F.lit(1)).alias("lines"))
+    return lines.join(per_file, "_file", "left").select(
+        F.col("_file").alias("object_key"),
+        "lines",
+        F.coalesce(F.col("edges"), F.lit(0)).alias("edges"),
+        F.coalesce(F.col("unique_edges"), F.lit(0)).alias("unique_edges"),
+    )
+
+
+def run_edge_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date and type: the run's edges, how many are new to the store,
+    and how many repeat an edge it already holds on some date."""
+    key = EDGE_FILE_COLUMNS + ["type"]
+    stored = read_table(spark, tables_dir, SOR_EDGES).select(*key).distinct().withColumn("_seen", F.lit(True))
+    edges = run_edges(spark, tables_dir)
+    marked = edges.join(stored, key, "left")
+    return marked.groupBy("date", "type").agg(
+        F.count(F.lit(1)).alias("edges"),
+        F.count_if(F.col("_seen").isNull()).alias("new_edges"),
+        F.count_if(F.col("_seen")).alias("repeated_edges"),
+    )

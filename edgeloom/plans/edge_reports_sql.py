@@ -164,3 +164,29 @@ SELECT feed_date, dataset_type, count(*) AS lines, count(*) FILTER (WHERE indivi
        CAST(count(*) FILTER (WHERE individual_id = '0') AS DOUBLE) / count(*) AS share
 FROM ({RUN_FEED_SQL}) GROUP BY ALL
 """
+
+EDGES_BY_FILE_SQL = f"""
+WITH pieces AS ({RUN_PIECES_SQL}),
+typed AS (SELECT *, {_CLASSES} FROM pieces WHERE individual_id IS NOT NULL),
+fe AS (SELECT DISTINCT object_key, individual_id, node_y_provider, node_y_type, piece, feed_date
+       FROM typed WHERE node_y_type <> 'HOUSEH'),
+shared AS (SELECT individual_id, node_y_provider, node_y_type, piece, feed_date, count(*) AS files
+           FROM fe GROUP BY ALL),
+per_file AS (SELECT object_key, count(*) AS edges, count(*) FILTER (WHERE files = 1) AS unique_edges
+             FROM fe JOIN shared USING (individual_id, node_y_provider, node_y_type, piece, feed_date)
+             GROUP BY object_key),
+lines AS (SELECT object_key, count(*) AS lines FROM ({RUN_FEED_SQL}) GROUP BY object_key)
+SELECT l.object_key, l.lines, coalesce(p.edges, 0) AS edges, coalesce(p.unique_edges, 0) AS unique_edges
+FROM lines l LEFT JOIN per_file p USING (object_key)
+"""
+
+RUN_EDGE_DELTA_SQL = f"""
+WITH e AS ({RUN_EDGES_SQL}),
+s AS (SELECT DISTINCT NodeXProvider, NodeXIdVal, NodeXIdType, LinkProvider, LinkProviderType,
+             LinkProviderCustomVal, NodeYProvider, NodeYIdVal, NodeYIdType, type, true AS seen FROM sor_edges)
+SELECT date, type, count(*) AS edges, count(*) FILTER (WHERE seen IS NULL) AS new_edges,
+       count(*) FILTER (WHERE seen) AS repeated_edges
+FROM e LEFT JOIN s USING (NodeXProvider, NodeXIdVal, NodeXIdType, LinkProvider, LinkProviderType,
+                          LinkProviderCustomVal, NodeYProvider, NodeYIdVal, NodeYIdType, type)
+GROUP BY date, type
+"""
