@@ -20,7 +20,7 @@ Every step emits at most one edge per input edge plus one per node, so a
 hot node (a device shared by millions) costs work linear in its degree;
 its join partition is the skewed one that adaptive execution splits.
 Each round's edges are written to the shared folder, which cuts the
-lineage and survives executor loss.
+lineage and survives executor loss; the round before is then deleted.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.sources.workspace import cut_lineage
+from edgeloom.sources.workspace import remove_intermediate, write_intermediate
 
 
 def _orient(pairs: DataFrame) -> DataFrame:
@@ -90,9 +90,14 @@ def connected_components(pairs: DataFrame, nodes: DataFrame | None = None, max_r
     order, byte order of the UTF-8 text.
     """
     pairs = pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    edges = cut_lineage(_normalise(pairs), "components")
+    spark = pairs.sparkSession
+    edges, path = write_intermediate(_normalise(pairs), "components")
     for _ in range(max_rounds):
-        edges = cut_lineage(_small_star(_large_star(edges)), "components")
+        edges, new_path = write_intermediate(_small_star(_large_star(edges)), "components")
+        # The previous round's table is no longer read: drop it, so the
+        # rounds never hold more than two copies of the edges.
+        remove_intermediate(spark, path)
+        path = new_path
         if _converged(edges):
             break
     else:

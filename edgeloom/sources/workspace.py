@@ -1,9 +1,10 @@
 """The shared folder jobs write to: the session's ``spark.checkpoint.dir``.
 
 On a cluster that setting names storage every executor can reach, which is
-where written tables, store roots and lineage cuts belong.  Nothing is
-ever removed from it by this package; a run's folders are new and named
-by purpose, so the caller's retention policy decides how long they stay.  A session
+where written tables, store roots and lineage cuts belong.  A run's
+folders are new and named by purpose.  The package removes only
+intermediate tables it wrote itself in the same process, once nothing
+reads them; results stay for the caller's retention policy.  A session
 without it (a local or test session) gets a fresh folder of its own, which
 is also registered as its checkpoint directory.
 """
@@ -31,11 +32,36 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders this process made for intermediate tables; only these may be removed.
+_MADE: set[str] = set()
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared root for one run's output."""
     return f"{shared_root(spark)}/edgeloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_intermediate(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """Like :func:`cut_lineage`, also returning the folder, which the
+    caller may hand to :func:`remove_intermediate` once nothing reads it."""
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    df.write.parquet(path)
+    _MADE.add(path)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
+def remove_intermediate(spark: SparkSession, path: str) -> None:
+    """Delete an intermediate table this process wrote; any other path is
+    left alone."""
+    if path not in _MADE:
+        return
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+    _MADE.discard(path)
+
+
 def cut_lineage(df: DataFrame, purpose: str = "lineage") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
