@@ -19,16 +19,28 @@ from pyspark.sql import DataFrame, SparkSession
 _KEY = "spark.checkpoint.dir"
 
 
+# Folder chosen for a local session that names no checkpoint directory.
+_LOCAL_ROOT: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint root, created for sessions that lack one."""
-    root = spark.conf.get(_KEY, None)
-    if not root:
-        root = spark.sparkContext._conf.get(_KEY, None)
+    """The session's checkpoint root.
+
+    A local session without one gets a fresh temporary folder, registered
+    as its checkpoint directory.  Any other session must name shared
+    storage: executors on other machines cannot see a local folder.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get(_KEY, None) or sc.getConf().get(_KEY, None)
     if not root:
-        root = tempfile.mkdtemp(prefix="edgeloom-")
-        spark.conf.set(_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {_KEY} to storage every executor can reach")
+        app = sc.applicationId
+        if app not in _LOCAL_ROOT:
+            _LOCAL_ROOT[app] = tempfile.mkdtemp(prefix="edgeloom-")
+        root = _LOCAL_ROOT[app]
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
