@@ -8,6 +8,7 @@ explicit all-string schema, so dates stay ``yyyy-MM-dd`` text.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark import StorageLevel
@@ -119,6 +120,21 @@ def read_store(
     return df
 
 
+def read_store_dates(
+    spark: SparkSession,
+    root: str,
+    first: str,
+    last: str,
+    edge_type: str,
+    subdir: str = "LV/incr",
+) -> DataFrame:
+    """Edges of one type for the dates ``first`` to ``last`` (inclusive,
+    ``yyyy-MM-dd``), listing and reading only those directories."""
+    start, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    days = [(start + dt.timedelta(days=i)).isoformat() for i in range((end - start).days + 1)]
+    return read_store(spark, root, dates=days, types=[edge_type], subdir=subdir)
+
+
 def compact_store(
     spark: SparkSession,
     root: str,
