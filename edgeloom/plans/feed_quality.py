@@ -7,13 +7,10 @@ file.  Nothing is collected per group.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.config import (
-    DEFAULT_AS_OF,
     DEFAULT_LAYOUT,
     INCREMENTAL_PROCESS_ID,
     FeedLayout,

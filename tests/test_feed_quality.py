@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from edgeloom.plans import feed_quality as Q
 from edgeloom.plans import feed_quality_sql as S

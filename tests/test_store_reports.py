@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from edgeloom.operators.edges import EDGE_COLUMNS
 from edgeloom.plans import store_reports as P
