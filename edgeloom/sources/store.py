@@ -103,17 +103,18 @@ def read_store(
     """
     base = store_path(root, subdir)
     reader = spark.read.schema(STORE_SCHEMA).options(**_READ_OPTIONS).option("basePath", base)
+    empty_schema = T.StructType(
+        STORE_SCHEMA.fields + ([T.StructField("part_file", T.StringType())] if with_file else [])
+    )
     if dates is not None or types is not None:
         wanted = partition_dirs(root, dates or [], types or ["merge", "detach"], subdir)
         paths = [p for p in wanted if path_exists(spark, p)]
         if not paths:
-            return spark.createDataFrame([], STORE_SCHEMA if not with_file else
-                                         STORE_SCHEMA.add("part_file", T.StringType()))
+            return spark.createDataFrame([], empty_schema)
         df = reader.csv(paths)
     else:
         if not path_exists(spark, base):
-            return spark.createDataFrame([], STORE_SCHEMA if not with_file else
-                                         STORE_SCHEMA.add("part_file", T.StringType()))
+            return spark.createDataFrame([], empty_schema)
         df = reader.csv(base)
     if with_file:
         df = df.withColumn("part_file", F.col("_metadata.file_path"))
@@ -177,7 +178,7 @@ def compact_store(
     fs, _ = _hadoop_fs(spark, base)
     jvm = spark.sparkContext._jvm
     for r in before.select("date", "type").collect():
-        part = f"date={r.date}/type={r.type}"
+        part = f"date={NULL_PARTITION if r.date is None else r.date}/type={r.type}"
         new = jvm.org.apache.hadoop.fs.Path(f"{store_path(staging_root, subdir)}/{part}")
         old = jvm.org.apache.hadoop.fs.Path(f"{base}/{part}")
         gone = jvm.org.apache.hadoop.fs.Path(f"{retired}/{part}")
@@ -191,4 +192,5 @@ def compact_store(
     result = before.join(after, ["date", "type"], "left").select(
         "date", "type", "rows_before", "rows_after", "files_before", "files_after"
     )
-    return result
+    # Pinned, so reading the report later cannot see later store changes.
+    return cut_lineage(result, "compaction-report")

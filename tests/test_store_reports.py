@@ -103,3 +103,13 @@ def test_store_layout_reads_back_directories(spark, tmp_path):
             if f.endswith(".csv"):
                 rel = os.path.relpath(d, root)
                 assert rel.startswith("LV/incr/date=") and "/type=" in rel
+
+
+def test_reading_a_missing_store_leaves_the_schema_alone(spark, tmp_path):
+    from edgeloom.sources.store import STORE_SCHEMA
+
+    before = list(STORE_SCHEMA.fieldNames())
+    empty = read_store(spark, str(tmp_path / "nothing"), with_file=True)
+    assert empty.columns == before + ["part_file"] and empty.count() == 0
+    assert read_store(spark, str(tmp_path / "nothing"), dates=["2024-01-01"], with_file=True).count() == 0
+    assert list(STORE_SCHEMA.fieldNames()) == before
