@@ -159,3 +159,19 @@ def processing_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.avg("h").alias("avg_hours"),
         F.max("h").alias("max_hours"),
     )
+
+
+def attempt_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many files of the incremental process took 1, 2, 3... attempts,
+    and how many of those are not finished yet (latest row not a success),
+    to spot retry storms."""
+    rows = M.incremental_rows(_ledger(spark, tables_dir)).where(F.col("source_location") != "")
+    order = F.struct("start_time_utc", "process_log_id")
+    per_file = rows.groupBy("source_location").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max_by("process_status_id", order).alias("last_status"),
+    )
+    return per_file.groupBy("attempts").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if(F.col("last_status") != STATUS_SUCCESS).alias("unfinished"),
+    )

@@ -62,3 +62,11 @@ FROM (
     GROUP BY source_location))
 GROUP BY 1
 """
+
+ATTEMPT_DISTRIBUTION_SQL = """
+SELECT attempts, count(*) AS files, count(*) FILTER (WHERE last_status <> 2) AS unfinished
+FROM (SELECT source_location, count(*) AS attempts,
+             arg_max(process_status_id, (start_time_utc, process_log_id)) AS last_status
+      FROM process_log WHERE process_id = 2 AND source_location <> '' GROUP BY source_location)
+GROUP BY attempts
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.functions import ids
-from edgeloom.operators.edges import EDGE_COLUMNS, EDGE_FILE_COLUMNS, NULL_NODES, detaches, merges
+from edgeloom.operators.edges import EDGE_COLUMNS, EDGE_FILE_COLUMNS, NULL_NODES, OPT_OUT_NODE, detaches, merges
 from edgeloom.plans.runs import run_edges
 from edgeloom.plans.staging import output_file_count
 from edgeloom.sources.store import STORE_SCHEMA, compact_store, path_exists, read_store, write_edges
@@ -221,3 +221,18 @@ def spread_output(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compaction_report(spark: SparkSession, store_root: str, max_files: int = 2) -> DataFrame:
     """Compact a directory store in place; rows and files per directory."""
     return compact_store(spark, store_root, max_files)
+
+
+def individual_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last merge date of every individual across the store and
+    the run, with its distinct dates and Y nodes (opt-outs and the made-up
+    null nodes left out)."""
+    m = merges(_history(spark, tables_dir)).where(
+        (F.col("NodeXIdVal") != OPT_OUT_NODE) & ~F.col("NodeYIdVal").isin(*NULL_NODES)
+    )
+    return m.groupBy("NodeXIdVal").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count_distinct("date").alias("dates"),
+        F.count_distinct("NodeYIdVal").alias("y_nodes"),
+    )

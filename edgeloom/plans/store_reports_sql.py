@@ -63,3 +63,10 @@ EDGE_SINK_SQL = RUN_EDGES_SQL
 SKIP_EMPTY_WRITE_SQL = f"""
 SELECT date, type, count(*) AS rows FROM ({RUN_EDGES_SQL}) WHERE type = 'detach' GROUP BY ALL
 """
+
+INDIVIDUAL_FIRST_LAST_SEEN_SQL = f"""
+SELECT NodeXIdVal, min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS dates,
+       count(DISTINCT NodeYIdVal) AS y_nodes
+FROM {_HISTORY} WHERE type = 'merge' AND NodeXIdVal <> 'LV0' AND NodeYIdVal NOT IN ('NMnull', 'MBnull')
+GROUP BY NodeXIdVal
+"""

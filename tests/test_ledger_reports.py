@@ -11,6 +11,7 @@ CASES = [
     (L.failed_files_with_errors, S.FAILED_FILES_WITH_ERRORS_SQL),
     (L.error_summary, S.ERROR_SUMMARY_SQL),
     (L.processing_latency, S.PROCESSING_LATENCY_SQL),
+    (L.attempt_distribution, S.ATTEMPT_DISTRIBUTION_SQL),
 ]
 
 
