@@ -17,8 +17,9 @@ both: then each component is one star whose centre, being smaller than
 all its leaves, is the component's smallest node.
 
 Every step emits at most one edge per input edge plus one per node, so a
-hot node (a device shared by millions) costs work linear in its degree;
-its join partition is the skewed one that adaptive execution splits.
+hot node (a device shared by millions) costs work linear in its degree.
+The joins to m go through :func:`edgeloom.operators.joins.join_grouped`,
+so adaptive execution can split a hot node's partition.
 Each round's edges are written to the shared folder, which cuts the
 lineage and survives executor loss; the round before is then deleted.
 """
@@ -28,40 +29,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.operators.joins import join_grouped
 from edgeloom.sources.workspace import remove_intermediate, write_intermediate
 
 
 def _orient(pairs: DataFrame) -> DataFrame:
-    return pairs.select(F.least("a", "b").alias("lo"), F.greatest("a", "b").alias("hi")).where(
-        F.col("lo") != F.col("hi")
-    )
+    return pairs.select(F.least("a", "b").alias("lo"), F.greatest("a", "b").alias("hi"))
 
 
-def _normalise(pairs: DataFrame) -> DataFrame:
-    return _orient(pairs).distinct()
+def _links(pairs: DataFrame) -> DataFrame:
+    """Pairs as (lo, hi) edges between different nodes."""
+    return _orient(pairs).where(F.col("lo") != F.col("hi"))
 
 
-def _min_smaller(edges: DataFrame) -> DataFrame:
-    """m(u) for every node with a smaller neighbour: (node, m)."""
-    return edges.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("m"))
+def _min_smaller(edges: DataFrame, node: str) -> DataFrame:
+    """m(u) for every node u with a smaller neighbour: (``node``, m)."""
+    return edges.groupBy(F.col("hi").alias(node)).agg(F.min("lo").alias("m"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    m = _min_smaller(edges)
-    joined = edges.join(m, edges["lo"] == m["node"], "left")
+    joined = join_grouped(edges, _min_smaller(edges, "lo"), "lo", "left")
     # Repeated edges do not change Small-Star's result, so the distinct
     # waits for the end of the round.
-    return _orient(
-        joined.select(F.coalesce(F.col("m"), F.col("lo")).alias("a"), F.col("hi").alias("b"))
-    )
+    return _links(joined.select(F.coalesce("m", "lo").alias("a"), F.col("hi").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    m = _min_smaller(edges)
-    joined = edges.join(m, edges["hi"] == m["node"], "inner")
-    to_center = joined.select(F.col("m").alias("a"), F.col("lo").alias("b"))
-    center = m.select(F.col("m").alias("a"), F.col("node").alias("b"))
-    return _normalise(to_center.unionByName(center))
+    m = _min_smaller(edges, "hi")
+    to_center = join_grouped(edges, m, "hi").select(F.col("m").alias("a"), F.col("lo").alias("b"))
+    center = m.select(F.col("m").alias("a"), F.col("hi").alias("b"))
+    return _links(to_center.unionByName(center)).distinct()
 
 
 def _converged(edges: DataFrame) -> bool:
@@ -91,12 +88,16 @@ def connected_components(pairs: DataFrame, nodes: DataFrame | None = None, max_r
     """
     pairs = pairs.where(F.col("a").isNotNull() & F.col("b").isNotNull())
     spark = pairs.sparkSession
-    edges, path = write_intermediate(_normalise(pairs), "components")
+    # The input graph is computed once; a node linked only to itself stays
+    # in this first table as an edge with equal ends.
+    graph, _ = write_intermediate(_orient(pairs).distinct(), "components")
+    edges, path = graph.where(F.col("lo") != F.col("hi")), None
     for _ in range(max_rounds):
         edges, new_path = write_intermediate(_small_star(_large_star(edges)), "components")
         # The previous round's table is no longer read: drop it, so the
         # rounds never hold more than two copies of the edges.
-        remove_intermediate(spark, path)
+        if path is not None:
+            remove_intermediate(spark, path)
         path = new_path
         if _converged(edges):
             break
@@ -105,9 +106,9 @@ def connected_components(pairs: DataFrame, nodes: DataFrame | None = None, max_r
     labels = edges.select(F.col("hi").alias("node"), F.col("lo").alias("cluster")).unionByName(
         edges.select(F.col("lo").alias("node"), F.col("lo").alias("cluster")).distinct()
     )
-    # Nodes no edge reaches (self-loops, extra nodes) are their own cluster.
-    everyone = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node")))
+    # Self-linked and extra nodes that no edge reaches are their own cluster.
+    others = graph.where(F.col("lo") == F.col("hi")).select(F.col("lo").alias("node"))
     if nodes is not None:
-        everyone = everyone.unionByName(nodes.select("node"))
-    alone = everyone.where(F.col("node").isNotNull()).distinct().join(labels, "node", "left_anti")
+        others = others.unionByName(nodes.select("node").where(F.col("node").isNotNull()))
+    alone = others.distinct().join(labels, "node", "left_anti")
     return labels.unionByName(alone.select("node", F.col("node").alias("cluster")))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from edgeloom.functions import ids
 from edgeloom.operators.components import connected_components
 from edgeloom.operators.edges import EDGE_COLUMNS, NULL_NODES, OPT_OUT_NODE, merges
+from edgeloom.operators.joins import join_grouped
 from edgeloom.plans.runs import run_edges, run_feed
 from edgeloom.sources.tables import SOR_EDGES, read_table
 
@@ -69,4 +70,4 @@ def household_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = connected_components(links, people.select("node"))
     tagged = people.join(labels, "node")
     sizes = tagged.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    return tagged.join(sizes, "cluster").select("individual_id", "cluster", "size")
+    return join_grouped(tagged, sizes, "cluster").select("individual_id", "cluster", "size")
