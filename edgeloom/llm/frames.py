@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -36,12 +37,12 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return name
 
 
-def row_keys(docs: DataFrame) -> dict[str, Column]:
-    """Two hash columns that together identify a row by its id and text,
-    under names that ``docs`` does not use."""
+def row_keys(docs: DataFrame, *more: str) -> dict[str, Column]:
+    """Two hash columns that together identify a row by its id, its text
+    and the columns ``more``, under names that ``docs`` does not use."""
     return {
-        free_name(docs, "row_key_a"): F.xxhash64("doc_id", "text"),
-        free_name(docs, "row_key_b"): F.xxhash64("text", F.lit("b"), "doc_id"),
+        free_name(docs, "row_key_a"): F.xxhash64("doc_id", "text", *more),
+        free_name(docs, "row_key_b"): F.xxhash64("text", F.lit("b"), "doc_id", *more),
     }
 
 
@@ -56,8 +57,6 @@ def map_rows(
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
         for batch in batches:
             columns = function([c.to_pylist() for c in batch.columns])
             yield pa.RecordBatch.from_arrays(
@@ -65,3 +64,19 @@ def map_rows(
             )
 
     return df.mapInArrow(run, schema)
+
+
+def text_column(function: Callable[..., Iterable], kind: str) -> Callable[..., Column]:
+    """A column made by Python code inside Spark tasks, in Arrow batches.
+
+    ``function`` gets a batch's values as one list per argument column and
+    yields one value of type ``kind`` per row.  The column is marked as not
+    repeatable only so that the optimizer never computes it twice.
+    """
+    arrow = to_arrow_schema(StructType.fromDDL(f"value {kind}")).field(0).type
+
+    def run(*columns: pa.Array) -> pa.Array:
+        values = function(*(c.to_pylist() for c in columns))
+        return pa.array(list(values), type=arrow)
+
+    return F.arrow_udf(run, kind).asNondeterministic()
