@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def join_grouped(rows: DataFrame, grouped: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def join_grouped(rows: DataFrame, grouped: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``grouped``, a table aggregated by ``on``.
 
     Adaptive execution splits a hot join partition only when both sides
@@ -19,14 +19,14 @@ def join_grouped(rows: DataFrame, grouped: DataFrame, on: str, how: str = "inner
     Returns the columns of ``rows`` followed by those of ``grouped``
     without the key.
     """
-    left_hash, right_hash = f"__{on}_left_hash", f"__{on}_right_hash"
-    right_key = f"__{on}_right"
-    values = [F.col(c) for c in grouped.columns if c != on]
+    keys = [on] if isinstance(on, str) else on
+    right_keys = {c: f"__right_{c}" for c in keys}
+    values = [F.col(c) for c in grouped.columns if c not in keys]
     right = grouped.select(
-        F.col(on).alias(right_key), F.xxhash64(on).alias(right_hash), *values
+        *(F.col(c).alias(n) for c, n in right_keys.items()), F.xxhash64(*keys).alias("__right_hash"), *values
     )
-    left = rows.withColumn(left_hash, F.xxhash64(on))
-    joined = left.join(
-        right, (F.col(on) == F.col(right_key)) & (F.col(left_hash) == F.col(right_hash)), how
-    )
-    return joined.drop(left_hash, right_hash, right_key)
+    same = F.col("__left_hash") == F.col("__right_hash")
+    for left_key, right_key in right_keys.items():
+        same &= F.col(left_key) == F.col(right_key)
+    joined = rows.withColumn("__left_hash", F.xxhash64(*keys)).join(right, same, how)
+    return joined.drop("__left_hash", "__right_hash", *right_keys.values())
