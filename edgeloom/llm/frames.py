@@ -66,6 +66,39 @@ def map_rows(
     return df.mapInArrow(run, schema)
 
 
+def map_groups(
+    df: DataFrame, keys: list[str], weight: str, most: int, function: Callable[[list[list]], Iterable[list]], schema: str
+) -> DataFrame:
+    """Run ``function`` over whole groups of rows with equal ``keys``.
+
+    Every group must fit in memory.  Groups are put together until their
+    ``weight`` reaches ``most``; the function gets the columns as lists,
+    sorted by the keys.
+    """
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    names = df.columns
+
+    def run(batches: Iterator) -> Iterator:
+        def finish(rows):
+            columns = function([list(c) for c in zip(*rows)])
+            return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, arrow)], schema=arrow)
+
+        rows, total, last = [], 0, None
+        key_at, weight_at = [names.index(k) for k in keys], names.index(weight)
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                key = tuple(row[i] for i in key_at)
+                if total >= most and key != last:
+                    yield finish(rows)
+                    rows, total = [], 0
+                rows.append(row)
+                total, last = total + row[weight_at], key
+        if rows:
+            yield finish(rows)
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+
+
 def text_column(function: Callable[..., Iterable], kind: str) -> Callable[..., Column]:
     """A column made by Python code inside Spark tasks, in Arrow batches.
 

@@ -19,15 +19,12 @@ side by side.  Three steps keep each one small:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from edgeloom.llm.frames import free_name, map_rows, read_documents, row_keys, text_column
+from edgeloom.llm.frames import free_name, map_groups, map_rows, read_documents, row_keys, text_column
 from edgeloom.operators.joins import join_grouped
 from edgeloom.sources.workspace import cut_lineage
 
@@ -194,40 +191,6 @@ def window_classes(regions: list[bytes], size: int = MIN_BYTES) -> tuple[np.ndar
     return region, offset, numbers[begin[region] + offset]
 
 
-def map_groups(
-    df: DataFrame, keys: list[str], weight: str, most: int, function: Callable[[list[list]], Iterable[list]], schema: str
-) -> DataFrame:
-    """Run ``function`` over whole groups of rows with equal ``keys``.
-
-    Groups are put together until their ``weight`` reaches ``most``; the
-    function gets the columns as lists.
-    """
-    arrow = to_arrow_schema(StructType.fromDDL(schema))
-    names = df.columns
-
-    def run(batches: Iterator) -> Iterator:
-        import pyarrow as pa
-
-        def finish(rows):
-            columns = function([list(c) for c in zip(*rows)])
-            return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, arrow)], schema=arrow)
-
-        rows, total, last = [], 0, None
-        key_at, weight_at = [names.index(k) for k in keys], names.index(weight)
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                key = tuple(row[i] for i in key_at)
-                if total >= most and key != last:
-                    yield finish(rows)
-                    rows, total = [], 0
-                rows.append(row)
-                total, last = total + row[weight_at], key
-        if rows:
-            yield finish(rows)
-
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
-
-
 FOUND = "a long, b long, start long, windows long"
 SHARED = "anchor long, window long, a long, b long, start long"
 

@@ -30,11 +30,11 @@ SAMPLE_DOCUMENTS = 20_000
 MAX_STEMS = 50_000
 # Pseudo-counts of the prior, as a share of the toxic texts' stems, and how
 # many standard errors a stem's log-odds must be above zero to count.
-PRIOR_SHARE = 0.3
-MIN_Z = 3.0
+PRIOR_SHARE = 1.0
+MIN_Z = 4.0
 # Stems less telling than this are left out: everyday words lean a little
 # towards one class, and long texts have many of them.
-MIN_LOG_ODDS = 2.0
+MIN_LOG_ODDS = 1.0
 # A word is judged by its beginnings of these lengths, so inflected forms
 # count together.
 STEM_LETTERS = range(4, 8)
