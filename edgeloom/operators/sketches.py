@@ -1,63 +1,32 @@
 """Bounded-memory summaries for the approximate reports.
 
-Distinct counts and quantiles use Spark's own HyperLogLog++ and
-Greenwald-Khanna aggregates.  Frequent items use Misra-Gries summaries
-(Misra and Gries, 1982), which are mergeable (Agarwal et al., 2012): each
-partition keeps at most ``k`` counters in a pandas task, the summaries are
-summed by key, and every count is an underestimate by at most N/(k+1) for
-N summarised rows.  Only the small summaries cross the shuffle.
+Distinct counts, quantiles and frequent items all use Spark's own mergeable
+sketches.
 """
 
 from __future__ import annotations
 
 import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.sources.workspace import cut_lineage
-
 
 def frequent_items(items: DataFrame, column: str, min_share: float, max_error: float) -> DataFrame:
     """Values of ``column`` holding at least ``min_share`` of the rows.
 
     Returns (``column``, est_rows).  Every value with a share of at least
-    ``min_share`` is listed and none below ``min_share - max_error``;
-    est_rows is low by at most ``max_error`` times the row count.  Nulls
-    are not items.  One pass over the data, memory bounded by
-    ``1/max_error`` counters per task.
+    ``min_share`` is listed and none below ``min_share - max_error``.  Nulls
+    are not items.  One pass, with a number of counters that depends on
+    ``max_error`` alone.
     """
-    k = int(math.ceil(1.0 / max_error))
-
-    # Nested and self-contained, so it ships to Python workers by value.
-    def misra_gries(batches):
-        import pandas as pd
-
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            values = pdf["item"]
-            rows += len(values)
-            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                # Decrement every counter by the (k+1)-th largest count:
-                # at most k counters stay, and each item is charged at
-                # most (rows seen) / (k+1) in total.
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"item": counters.index.astype(object), "count": counters.values})
-        out["rows"] = 0
-        total = pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-
-    src = items.select(F.col(column).alias("item")).where(F.col("item").isNotNull())
-    summaries = src.mapInPandas(misra_gries, schema="item string, count long, rows long")
-    # The merged summaries hold at most k counters per task, so they are
-    # small; the row total is one number read back from them.
-    merged = cut_lineage(
-        summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows")),
-        "frequent-items",
+    lowest = min_share - max_error
+    listed, tracked = math.ceil(1 / lowest), math.ceil(25 / max_error)
+    found = items.where(F.col(column).isNotNull()).agg(
+        F.count("*").alias("n"), F.expr(f"approx_top_k({column}, {listed}, {tracked})").alias("top")
+    )
+    return (
+        found.select("n", F.inline("top"))
+        .where(F.col("count") >= F.lit(lowest) * F.col("n"))
+        .select(F.col("item").alias(column), F.col("count").cast("double").alias("est_rows"))
     )
-    n = merged.where(F.col("item").isNull()).agg(F.sum("rows")).first()[0] or 0
-    return merged.where(
-        F.col("item").isNotNull() & (F.col("count") >= F.lit((min_share - max_error) * n))
-    ).select(F.col("item").alias(column), F.col("count").cast("double").alias("est_rows"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.config import (
     DEFAULT_RUN_START,
+    INCREMENTAL_PROCESS_ID,
     STATUS_FAILURE,
     STATUS_IN_PROGRESS,
     STATUS_SUCCESS,
@@ -22,6 +23,7 @@ from edgeloom.config import (
 from edgeloom.functions.times import hours_between, ntz, seconds_between
 from edgeloom.sources import manifest as M
 from edgeloom.sources.tables import (
+    LEDGER_EVENTS,
     PROCESS_DETAIL_LOG,
     PROCESS_LOG,
     PROCESS_STATUS,
@@ -54,7 +56,7 @@ def current_state(ledger: DataFrame, statuses: DataFrame) -> DataFrame:
         F.col("process_status_id").alias("status_id"), F.col("status_name").alias("last_status")
     )
     # The status code table has a handful of rows.
-    return per_file.join(F.broadcast(names), "status_id", "left").select(
+    return per_file.join(names, "status_id", "left").select(
         "source_location",
         "attempts",
         "first_start",
@@ -175,3 +177,21 @@ def attempt_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("files"),
         F.count_if(F.col("last_status") != STATUS_SUCCESS).alias("unfinished"),
     )
+
+
+def ledger_event_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each file's current state from the append-only event ledger.
+
+    An attempt (log_id) stands at its event with the highest seq, and a
+    file at the attempt that started last.  ``succeeded_mtime`` is the
+    newest copy of the file that a successful attempt has read.
+    """
+    events = read_table(spark, tables_dir, LEDGER_EVENTS).where(
+        (F.col("process_id") == INCREMENTAL_PROCESS_ID) & (F.col("source_path") != "")
+    )
+    details = ["run_id", "mtime", "source_record_count", "effective_date", "started_at", "ended_at", "status_id"]
+    attempts = events.groupBy("source_path", "log_id").agg(F.max_by(F.struct(*details), "seq").alias("state"))
+    latest = F.max_by("state", F.struct("state.started_at", "log_id")).alias("state")
+    read = F.max(F.when(F.col("state.status_id") == STATUS_SUCCESS, F.col("state.mtime"))).alias("succeeded_mtime")
+    per_file = attempts.groupBy("source_path").agg(F.count("*").alias("attempts"), latest, read)
+    return per_file.select("source_path", "attempts", "state.*", "succeeded_mtime")

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from edgeloom.functions import ids
 from edgeloom.operators.edges import EDGE_COLUMNS, EDGE_FILE_COLUMNS, NULL_NODES, OPT_OUT_NODE, detaches, merges
+from edgeloom.operators.hashing import spread_output as arrange
 from edgeloom.plans.runs import run_edges
 from edgeloom.plans.staging import output_file_count
 from edgeloom.sources.store import STORE_SCHEMA, compact_store, path_exists, read_store, write_edges
 from edgeloom.sources.tables import SOR_EDGES, read_table
-from edgeloom.sources.workspace import fresh_dir
+from edgeloom.sources.workspace import cut_lineage, fresh_dir
+
+# Most files an upsert or append adds to one directory.
+UPSERT_FILES = 4
 
 EDGE_KEY = EDGE_FILE_COLUMNS + ["type"]
 
@@ -174,7 +178,8 @@ def upsert_edges(spark: SparkSession, target: str, new_edges: DataFrame) -> int:
         fresh = fresh.persist()
         n = fresh.count()
         if n:
-            fresh.write.mode("append").partitionBy("date", "type").parquet(target)
+            arranged = arrange(fresh.select(*EDGE_COLUMNS), UPSERT_FILES)
+            arranged.write.mode("append").partitionBy("date", "type").parquet(target)
         fresh.unpersist()
         return n
     finally:
@@ -236,3 +241,25 @@ def individual_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFram
         F.count_distinct("date").alias("dates"),
         F.count_distinct("NodeYIdVal").alias("y_nodes"),
     )
+
+
+def late_file_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append the run to a store that already holds some of its days.
+
+    Lists what the store then has for those days: every edge with its
+    copies from before, whether the run added one, and its copies now.
+    """
+    earlier = _store(spark, tables_dir).select(*EDGE_COLUMNS)
+    run = cut_lineage(run_edges(spark, tables_dir), "run-edges")
+    root = fresh_dir(spark, "store")
+    write_edges(earlier, root, UPSERT_FILES)
+    write_edges(run, root, UPSERT_FILES)
+
+    parts = {"earlier": earlier, "added": run, "copies": read_store(spark, root)}
+    counted = None
+    for name, rows in parts.items():
+        tagged = rows.select(*EDGE_COLUMNS, *(F.lit(int(name == other)).alias(other) for other in parts))
+        counted = tagged if counted is None else counted.unionByName(tagged)
+    totals = counted.groupBy(*EDGE_COLUMNS).agg(*(F.sum(n).alias(n) for n in parts))
+    shared = earlier.select("date").intersect(run.select("date"))
+    return totals.join(shared, "date", "left_semi").select(*EDGE_COLUMNS, *parts)

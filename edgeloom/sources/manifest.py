@@ -4,7 +4,9 @@ The manifest is the bucket listing of staged objects (object_key,
 size_bytes, last_modified).  Folder markers, keys ending in ``/``, are not
 files.  A file counts as done when a successful incremental ledger row for
 its URI started after the file was last modified, so a file put back with
-a newer copy is pending again and a failed or stuck file is retried.
+a newer copy is pending again and a failed or stuck file is retried.  The
+job's own ledger also records which copy was read, which settles files
+modified while a run was under way.
 """
 
 from __future__ import annotations
@@ -69,6 +71,18 @@ def not_done(files: DataFrame, ledger: DataFrame, layout: FeedLayout) -> DataFra
     return files.join(ok, cond, "left_anti")
 
 
+def not_consumed(files: DataFrame, consumed: DataFrame, layout: FeedLayout) -> DataFrame:
+    """Files whose listed copy is not among the ``consumed`` ones.
+
+    ``consumed`` has source_path and mtime, the modification time of the
+    copy that was read.  A file put back later has another time and stays.
+    """
+    same_copy = (uri_of(layout) == consumed["source_path"]) & (
+        files["last_modified"].cast("timestamp_ntz") == consumed["mtime"]
+    )
+    return files.join(consumed, same_copy, "left_anti")
+
+
 def latest_rows(ledger: DataFrame, *cols: str) -> DataFrame:
     """Per source_location, ``cols`` of its latest row.
 

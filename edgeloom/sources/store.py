@@ -25,13 +25,14 @@ from edgeloom.sources.workspace import cut_lineage
 STORE_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in EDGE_COLUMNS])
 
 # CSV options of the store.  Spaces around ids are data, so the writer
-# must not trim them.
+# must not trim them, and a carriage return in an id does not end a line.
 _WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
 }
-_READ_OPTIONS = {"header": "true"}
+_READ_OPTIONS = {"header": "true", "lineSep": "\n"}
 
 
 def store_path(root: str, subdir: str = "LV/incr") -> str:

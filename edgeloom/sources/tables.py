@@ -16,32 +16,13 @@ PROCESS_DETAIL_LOG = "process_detail_log"
 PROCESS_STATUS = "process_status"
 PROCESS_DEF = "process_def"
 SOR_EDGES = "sor_edges"
+LEDGER_EVENTS = "ledger_events"
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry per-row parsing and explosion work.
-ROW_HEAVY = {FEED_LINES}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's cores when its scan yields
-    fewer splits than cores (a few large files that cannot be split).
-
-    With many input splits, the usual case for a large table, the scan
-    already runs wide and nothing is added.  Filters and column pruning
-    still reach the scan below the repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One table of ``tables_dir``; row-heavy tables are spread over the
-    session's cores when their files give too few splits."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread(df) if name in ROW_HEAVY else df
+    """One table of ``tables_dir``."""
+    return spark.read.parquet(table_path(tables_dir, name))

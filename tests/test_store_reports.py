@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from edgeloom.operators.edges import EDGE_COLUMNS
 from edgeloom.plans import store_reports as P
@@ -114,3 +115,22 @@ def test_reading_a_missing_store_leaves_the_schema_alone(spark, tmp_path):
     assert empty.columns == before + ["part_file"] and empty.count() == 0
     assert read_store(spark, str(tmp_path / "nothing"), dates=["2024-01-01"], with_file=True).count() == 0
     assert list(STORE_SCHEMA.fieldNames()) == before
+
+
+def test_carriage_returns_in_ids_survive(spark, tmp_path):
+    row = ["LV", "LVa\r", "INDL", "LV", "DT", "a\r", "MB", "MBx\r1", "DEVICE", "2024-01-01", "merge"]
+    edges = spark.createDataFrame([row], ", ".join(f"{c} string" for c in EDGE_COLUMNS))
+    write_edges(edges, str(tmp_path), 1)
+    assert [list(r) for r in read_store(spark, str(tmp_path)).select(*EDGE_COLUMNS).collect()] == [
+        [dict(zip(edges.columns, row))[c] for c in EDGE_COLUMNS]
+    ]
+
+
+def test_late_rows_stand_beside_earlier_ones(spark, data_root):
+    for tables in (f"{data_root}/sf0.01", f"{data_root}/odd"):
+        rows = P.late_file_append(spark, tables)
+        assert rows.where("copies != earlier + added or added > 1").isEmpty()
+        dates = {r[0] for r in rows.select("date").distinct().collect()}
+        stored = spark.read.parquet(f"{tables}/sor_edges.parquet")
+        expected = stored.where(F.col("date").isin(list(dates))).count()
+        assert rows.agg(F.coalesce(F.sum("earlier"), F.lit(0))).first()[0] == expected
