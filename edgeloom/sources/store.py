@@ -190,8 +190,10 @@ def compact_store(
         F.count(F.lit(1)).alias("rows_after"),
         F.count_distinct("part_file").alias("files_after"),
     )
-    result = before.join(after, ["date", "type"], "left").select(
-        "date", "type", "rows_before", "rows_after", "files_before", "files_after"
+    # Rows with a missing date have a directory too.
+    same = before["date"].eqNullSafe(after["date"]) & (before["type"] == after["type"])
+    result = before.join(after, same, "left").select(
+        before["date"], before["type"], "rows_before", "rows_after", "files_before", "files_after"
     )
     # Pinned, so reading the report later cannot see later store changes.
     return cut_lineage(result, "compaction-report")
