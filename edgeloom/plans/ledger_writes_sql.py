@@ -31,3 +31,20 @@ SELECT lower(sha256('r-20240402:')) AS log_id, 'r-20240402' AS run_id, CAST(0 AS
   DATE '2024-04-02' AS effective_date, TIMESTAMP '2024-04-02 02:00:00' AS started_at,
   TIMESTAMP '2024-04-02 02:00:00' AS ended_at, CAST(2 AS INTEGER) AS process_id, CAST(3 AS INTEGER) AS status_id
 """
+
+LEDGER_MIGRATION_SQL = """
+WITH r AS (SELECT * FROM process_log WHERE process_id = 2),
+e AS (
+  SELECT *, 0 AS seq, CASE WHEN source_location = '' THEN end_time_utc ELSE start_time_utc END AS ended_at,
+         CASE WHEN source_location = '' THEN process_status_id ELSE 1 END AS status_id
+  FROM r
+  UNION ALL
+  SELECT *, 1, end_time_utc, process_status_id FROM r WHERE source_location <> '' AND process_status_id <> 1
+)
+SELECT lpad(CAST(process_log_id AS VARCHAR), 20, '0') AS log_id,
+       'legacy-' || strftime(start_time_utc, '%Y%m%dT%H%M%S.%f') AS run_id, CAST(seq AS INTEGER) AS seq,
+       source_location AS source_path, destination_location AS destination, CAST(NULL AS TIMESTAMP) AS mtime,
+       CAST(source_record_count AS BIGINT) AS source_record_count, CAST(effective_date_utc AS DATE) AS effective_date,
+       start_time_utc AS started_at, ended_at, process_id, CAST(status_id AS INTEGER) AS status_id
+FROM e
+"""

@@ -18,7 +18,7 @@ from edgeloom.operators.hashing import spread_output as arrange
 from edgeloom.plans.runs import run_edges
 from edgeloom.plans.staging import output_file_count
 from edgeloom.sources.store import STORE_SCHEMA, compact_store, path_exists, read_store, write_edges
-from edgeloom.sources.tables import SOR_EDGES, read_table
+from edgeloom.sources.tables import SOR_EDGES, SOR_FILES, read_table
 from edgeloom.sources.workspace import cut_lineage, fresh_dir
 
 # Most files an upsert or append adds to one directory.
@@ -263,3 +263,23 @@ def late_file_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = counted.groupBy(*EDGE_COLUMNS).agg(*(F.sum(n).alias(n) for n in parts))
     shared = earlier.select("date").intersect(run.select("date"))
     return totals.join(shared, "date", "left_semi").select(*EDGE_COLUMNS, *parts)
+
+
+# A data file of the store: its date and type directories, then its name.
+_DATA_FILE = r"\ALV/incr/date=([0-9]{4}-[0-9]{2}-[0-9]{2})/type=(merge|detach)/part-[^/]*\z"
+
+
+def store_retention(spark: SparkSession, tables_dir: str, cutoff: str = "2024-03-01") -> DataFrame:
+    """The store's directories dated before ``cutoff``, for archiving.
+
+    The date in the path decides, not when the files were written.
+    """
+    part = [F.regexp_extract("part_file", _DATA_FILE, i) for i in (1, 2)]
+    files = read_table(spark, tables_dir, SOR_FILES).select(
+        part[0].alias("date"), part[1].alias("type"), "size_bytes", "last_modified"
+    )
+    return files.where((F.col("date") != "") & (F.col("date") < cutoff)).groupBy("date", "type").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("size_bytes").alias("bytes"),
+        F.max("last_modified").alias("last_written"),
+    )

@@ -70,3 +70,12 @@ SELECT NodeXIdVal, min(date) AS first_date, max(date) AS last_date, count(DISTIN
 FROM {_HISTORY} WHERE type = 'merge' AND NodeXIdVal <> 'LV0' AND NodeYIdVal NOT IN ('NMnull', 'MBnull')
 GROUP BY NodeXIdVal
 """
+
+STORE_RETENTION_SQL = """
+SELECT regexp_extract(part_file, 'date=([^/]*)/', 1) AS date, regexp_extract(part_file, 'type=([^/]*)/', 1) AS type,
+       count(*) AS files, CAST(sum(size_bytes) AS BIGINT) AS bytes, max(last_modified) AS last_written
+FROM sor_files
+WHERE regexp_full_match(part_file, 'LV/incr/date=[0-9]{4}-[0-9]{2}-[0-9]{2}/type=(merge|detach)/part-[^/]*')
+  AND regexp_extract(part_file, 'date=([^/]*)/', 1) < '2024-03-01'
+GROUP BY ALL
+"""

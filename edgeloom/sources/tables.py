@@ -16,6 +16,7 @@ PROCESS_DETAIL_LOG = "process_detail_log"
 PROCESS_STATUS = "process_status"
 PROCESS_DEF = "process_def"
 SOR_EDGES = "sor_edges"
+SOR_FILES = "sor_files"
 LEDGER_EVENTS = "ledger_events"
 
 

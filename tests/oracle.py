@@ -16,6 +16,7 @@ TABLES = [
     "process_status",
     "process_def",
     "sor_edges",
+    "sor_files",
     "events",
 ]
 

@@ -21,6 +21,7 @@ CASES = [
     (P.store_upsert, S.STORE_UPSERT_SQL),
     (P.edge_sink, S.EDGE_SINK_SQL),
     (P.skip_empty_write, S.SKIP_EMPTY_WRITE_SQL),
+    (P.store_retention, S.STORE_RETENTION_SQL),
     (P.individual_first_last_seen, S.INDIVIDUAL_FIRST_LAST_SEEN_SQL),
 ]
 
