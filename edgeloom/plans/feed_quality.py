@@ -235,9 +235,13 @@ def sources_of(feed: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFram
 
     Header-only and empty files have no rows and so no entry.
     """
-    return feed.groupBy("object_key", "feed_date").agg(
-        F.count(F.lit(1)).alias("source_record_count")
-    ).select(
+    counts = feed.groupBy("object_key", "feed_date").agg(F.count(F.lit(1)).alias("source_record_count"))
+    return ledger_sources(counts, layout)
+
+
+def ledger_sources(counts: DataFrame, layout: FeedLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """What the ledger records of files, given their date and record count."""
+    return counts.select(
         "object_key",
         M.uri_of(layout).alias("source_location"),
         F.to_date("feed_date").alias("effective_date"),

@@ -60,20 +60,31 @@ def write_edges(
     """
     cached = edges.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if cached.isEmpty():
-            return False
-        spread = spread_output(cached.select(*EDGE_COLUMNS), merge_files, detach_files)
-        (
-            spread.write.mode("append")
-            .partitionBy("date", "type")
-            .options(**_WRITE_OPTIONS)
-            .csv(store_path(root, subdir))
-        )
-        return True
+        return append_edges(cached, root, merge_files, detach_files, subdir)
     finally:
         cached.unpersist()
 
 
+def append_edges(
+    edges: DataFrame,
+    root: str,
+    merge_files: int,
+    detach_files: int = DETACH_FILES,
+    subdir: str = "LV/incr",
+) -> bool:
+    """:func:`write_edges` for edges that are cached or stored already."""
+    if edges.isEmpty():
+        return False
+    spread = spread_output(edges.select(*EDGE_COLUMNS), merge_files, detach_files)
+    (
+        spread.write.mode("append")
+        .partitionBy("date", "type")
+        .options(**_WRITE_OPTIONS)
+        .csv(store_path(root, subdir))
+    )
+    return True
+
+
 def _hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
