@@ -18,7 +18,7 @@ from edgeloom.sources.workspace import cut_lineage
 
 
 def tell_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in no language that can be told go; missing labels are filled in."""
+    """Documents without any letters go; missing labels are filled in where the text tells."""
     return language.keep_identified(docs)
 
 

@@ -14,6 +14,7 @@ their size is fixed, so they can be sent to every worker.
 from __future__ import annotations
 
 import functools
+import json
 from dataclasses import dataclass
 from typing import TYPE_CHECKING
 
@@ -25,8 +26,10 @@ from edgeloom.llm.frames import free_name, held_out, map_rows, read_documents, t
 if TYPE_CHECKING:
     import numpy as np
 
-# Documents the filters are learned from, about.
+# Documents the filters are learned from, about, and how many of them a
+# language has at least, unless it has fewer documents in all.
 SAMPLE_DOCUMENTS = 20_000
+LANGUAGE_DOCUMENTS = 1_000
 # An n-gram belongs to a language if this share of its documents have it.
 MIN_DOCUMENT_SHARE = 0.02
 # Positions of the filters, each with a mask of up to 64 languages.
@@ -99,16 +102,19 @@ class LanguageFilters:
         fill = [np.mean(self.masks >> np.uint64(i) & np.uint64(1)) for i in range(len(self.languages))]
         return [float(f) ** 2 for f in fill]
 
-    def identify(self, text: str | None) -> tuple[str, float]:
+    def identify(self, text: str | None) -> tuple[str | None, float]:
         """The text's language and how clearly it leads, from 0 to 1.
 
         A text without letters is ``und`` with score 0.  One whose n-grams
-        say nothing gets the commonest language with score 0.
+        say nothing gets the commonest language with score 0, or None if no
+        language is known.
         """
         import numpy as np
 
-        if not self.languages or not has_letter(text):
+        if not has_letter(text):
             return UNKNOWN, 0.0
+        if not self.languages:
+            return None, 0.0
         hashes = ngram_hashes(text, self.letters)
         a, b = positions(hashes)
         found = self.masks[a] & self.masks[b]
@@ -124,51 +130,55 @@ def learn_filters(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) ->
     """Learn from rows of (doc_id, text, lang) that have a language.
 
     About ``sample_documents`` rows are used, chosen by a hash of their id
-    and text.  Of more than 64 languages the commonest 64 are learned.
+    and text.  Rare languages add up to ``LANGUAGE_DOCUMENTS`` each, so they
+    are learned as well in a large corpus as in a small one.  Of more than
+    64 languages the commonest 64 are learned.
     """
     import numpy as np
 
-    labelled = docs.select("text", "lang", F.xxhash64("doc_id", "text").alias("h")).where(F.col("lang").isNotNull())
-    rows = docs.count()
-    share = min(1.0, sample_documents / max(1, rows))
-    sample = labelled.where(F.pmod("h", F.lit(1 << 20)) < share * (1 << 20)).select("lang", "text")
+    spark = docs.sparkSession
+    # The label "und" names no language.
+    labelled = docs.select("text", "lang", F.xxhash64("doc_id", "text").alias("h")).where(F.col("lang") != UNKNOWN)
+    totals = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
+    rows = sum(t["count"] for t in totals)
+    languages = [t["lang"] for t in totals[:MAX_LANGUAGES]]
+    shares = [max(sample_documents / rows, LANGUAGE_DOCUMENTS / t["count"]) for t in totals[:MAX_LANGUAGES]]
+    listed = json.dumps([{"lang": lang, "i": i, "drawn": share} for i, (lang, share) in enumerate(zip(languages, shares))])
+    known = spark.range(1).select(F.inline(F.from_json(F.lit(listed), "array<struct<lang: string, i: int, drawn: double>>")))
+    drawn = F.pmod("h", F.lit(1 << 20)) < F.col("drawn") * (1 << 20)
+    sample = labelled.join(F.broadcast(known), "lang").where(drawn).select("i", "text")
 
     letters = letter_table()
 
     def count(columns):
-        per_language: dict[str, list] = {}
-        for lang, text in zip(*columns):
-            per_language.setdefault(lang, []).append(np.unique(ngram_hashes(text, letters)))
-        langs, grams, documents = [], [], []
-        for lang, found in per_language.items():
+        per_language: dict[int, list] = {}
+        for i, text in zip(*columns):
+            per_language.setdefault(i, []).append(np.unique(ngram_hashes(text, letters)))
+        numbers, grams, documents = [], [], []
+        for i, found in per_language.items():
             values, counts = np.unique(np.concatenate(found), return_counts=True)
             # One row without an n-gram carries the number of documents.
-            langs += [lang] * (len(values) + 1)
+            numbers += [i] * (len(values) + 1)
             grams += [*values.view(np.int64).tolist(), None]
             documents += [*counts.tolist(), len(found)]
-        return langs, grams, documents
-
-    counted = map_rows(sample, count, "lang string, gram long, documents long")
-    counts = counted.groupBy("lang", "gram").agg(F.sum("documents").alias("documents")).persist()
-    totals = counts.where(F.col("gram").isNull()).orderBy(F.desc("documents"), "lang").limit(MAX_LANGUAGES).collect()
+        return numbers, grams, documents
+
+    counted = map_rows(sample, count, "i int, gram long, documents long")
+    counts = counted.groupBy("i", "gram").agg(F.sum("documents").alias("documents")).persist()
+    sizes = counts.where(F.col("gram").isNull()).select("i", F.col("documents").alias("size"))
+    common = (
+        counts.where(F.col("gram").isNotNull() & (F.col("documents") > 1))
+        .join(F.broadcast(sizes), "i")
+        .where(F.col("documents") / F.col("size") >= MIN_DOCUMENT_SHARE)
+    )
+    # At most 1/MIN_DOCUMENT_SHARE as many rows as a document has n-grams.
+    found = common.groupBy("gram").agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("mask")).toPandas()
+    grams, bits = (found[c].to_numpy(dtype=np.int64).view(np.uint64) for c in ("gram", "mask"))
     masks = np.zeros(POSITIONS, dtype=np.uint64)
-    if totals:
-        known = F.create_map(*(F.lit(v) for i, t in enumerate(totals) for v in (t["lang"], i)))
-        sizes = F.array(*(F.lit(float(t["documents"])) for t in totals))
-        shares = (
-            counts.where(F.col("gram").isNotNull() & (F.col("documents") > 1))
-            .select("gram", "documents", known[F.col("lang")].alias("i"))
-            .where(F.col("i").isNotNull())
-            .select("gram", "i", (F.col("documents") / F.get(sizes, F.col("i"))).alias("share"))
-            .where(F.col("share") >= MIN_DOCUMENT_SHARE)
-        )
-        # At most 1/MIN_DOCUMENT_SHARE as many rows as a document has n-grams.
-        found = shares.groupBy("gram").agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("mask")).toPandas()
-        grams, bits = (found[c].to_numpy(dtype=np.int64).view(np.uint64) for c in ("gram", "mask"))
-        for at in positions(grams):
-            np.bitwise_or.at(masks, at, bits)
+    for at in positions(grams):
+        np.bitwise_or.at(masks, at, bits)
     counts.unpersist()
-    return LanguageFilters([t["lang"] for t in totals], masks, letters)
+    return LanguageFilters(languages, masks, letters)
 
 
 def identified(docs: DataFrame, filters: LanguageFilters, name: str = "language") -> DataFrame:
@@ -194,18 +204,19 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_documents(spark, tables_dir)
     filters = learn_filters(docs.where(~held_out()))
     return identified(docs.select("doc_id", "text", held_out().alias("held_out")), filters).select(
-        "doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score"
+        "doc_id", "held_out", F.coalesce("language.lang", F.lit(UNKNOWN)).alias("lang_pred"), "language.score"
     )
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """The documents written in a language that can be told.
+    """The documents that are written in some language.
 
-    The filters learn from the documents' own ``lang``.  Texts that are
-    null, have no letters or have nothing in common with any language go,
-    and a missing ``lang`` is filled in.
+    Only texts that are null or have no letters go.  The filters learn from
+    the documents' own ``lang``; a missing one is filled in where the text
+    has n-grams of a known language.
     """
     name = free_name(docs, "language")
     found = identified(docs, learn_filters(docs), name)
-    told = F.col(name)["score"] > 0
-    return found.where(told).withColumn("lang", F.coalesce("lang", F.col(name)["lang"])).drop(name)
+    lang, told = F.col(name)["lang"], F.col(name)["score"] > 0
+    written = found.where(~lang.eqNullSafe(UNKNOWN))
+    return written.withColumn("lang", F.coalesce("lang", F.when(told, lang))).drop(name)

@@ -58,3 +58,19 @@ def test_only_told_languages_stay(spark):
     assert kept.columns == docs.columns and kept.count() == 101
     assert kept.where("doc_id = 901").first().lang == "de"
     assert L.keep_identified(docs.limit(0)).count() == 0
+
+
+def test_texts_like_no_language_stay(spark):
+    rows = [(900, "жжжж", "ru"), (901, "жжжж", None), (902, "12 -- 3", "ru")]
+    extra = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = L.keep_identified(corpus(spark).union(extra))
+    assert {r.doc_id: r.lang for r in kept.where("doc_id >= 900").collect()} == {900: "ru", 901: None}
+    unlabelled = extra.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in L.keep_identified(unlabelled).collect()} == {900, 901}
+
+
+def test_rare_languages_are_learned_from_a_small_sample(spark):
+    rare = [(1000 + i, t, "xx") for i, t in enumerate(sentences("ŋalu meŋi torŋa wiŋeli".split(), 5))]
+    docs = corpus(spark).union(spark.createDataFrame(rare, "doc_id long, text string, lang string"))
+    filters = L.learn_filters(docs, sample_documents=1)
+    assert filters.identify("torŋa meŋi")[0] == "xx" and filters.identify("torŋa meŋi")[1] > 0.5
