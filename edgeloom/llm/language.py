@@ -7,8 +7,9 @@ returns all the languages that have it (the layout of Goodwin et al.,
 "BitFunnel", SIGIR 2017).  A document is decided by each language's count
 of matching n-grams, less the matches its filter gives by chance.
 
-The filters are learned from a bounded sample of labelled documents, and
-their size is fixed, so they can be sent to every worker.
+The filters are learned from a bounded sample of each language's labelled
+documents.  Their size depends only on the number of languages, 4 MiB for
+every 64, so they can be sent to every worker.
 """
 
 from __future__ import annotations
@@ -32,9 +33,9 @@ SAMPLE_DOCUMENTS = 20_000
 LANGUAGE_DOCUMENTS = 1_000
 # An n-gram belongs to a language if this share of its documents have it.
 MIN_DOCUMENT_SHARE = 0.02
-# Positions of the filters, each with a mask of up to 64 languages.
+# Positions of the filters, each with a mask word for every 64 languages.
 POSITIONS = 1 << 19
-MAX_LANGUAGES = 64
+WORD_BITS = 64
 UNKNOWN = "und"
 # Characters looked at together, which bounds the memory of long texts.
 CHUNK = 1 << 20
@@ -87,8 +88,9 @@ def positions(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``masks`` has a word per position; bit i stands for ``languages[i]``.
-    The languages come in order of their documents, most first."""
+    """``masks`` has a row of words per position; bit i % 64 of word i // 64
+    stands for ``languages[i]``.  The languages come in order of their
+    documents, most first."""
 
     languages: list[str]
     masks: np.ndarray
@@ -99,8 +101,16 @@ class LanguageFilters:
         """Each language's share of n-grams that match without belonging."""
         import numpy as np
 
-        fill = [np.mean(self.masks >> np.uint64(i) & np.uint64(1)) for i in range(len(self.languages))]
-        return [float(f) ** 2 for f in fill]
+        fill = [np.count_nonzero(self.having(self.masks.T, i)) / POSITIONS for i in range(len(self.languages))]
+        return [f**2 for f in fill]
+
+    @staticmethod
+    def having(words: np.ndarray, i: int) -> np.ndarray:
+        """Non-zero where language ``i`` has its bit; ``words`` has a row for
+        every 64 languages."""
+        import numpy as np
+
+        return words[i // WORD_BITS] & np.uint64(1 << i % WORD_BITS)
 
     def identify(self, text: str | None) -> tuple[str | None, float]:
         """The text's language and how clearly it leads, from 0 to 1.
@@ -117,11 +127,11 @@ class LanguageFilters:
             return None, 0.0
         hashes = ngram_hashes(text, self.letters)
         a, b = positions(hashes)
-        found = self.masks[a] & self.masks[b]
+        found = np.ascontiguousarray((self.masks[a] & self.masks[b]).T)
         counts = []
         for i, chance in enumerate(self.chance):
-            count = int(np.count_nonzero(found & np.uint64(1 << i)))
-            counts.append(max(0.0, (count - chance * len(found)) / (1 - chance)) if chance < 1 else 0.0)
+            count = int(np.count_nonzero(self.having(found, i)))
+            counts.append(max(0.0, (count - chance * len(hashes)) / (1 - chance)) if chance < 1 else 0.0)
         best = max(range(len(counts)), key=lambda i: (counts[i], -i))
         return self.languages[best], counts[best] / sum(counts) if counts[best] else 0.0
 
@@ -131,8 +141,7 @@ def learn_filters(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) ->
 
     About ``sample_documents`` rows are used, chosen by a hash of their id
     and text.  Rare languages add up to ``LANGUAGE_DOCUMENTS`` each, so they
-    are learned as well in a large corpus as in a small one.  Of more than
-    64 languages the commonest 64 are learned.
+    are learned as well in a large corpus as in a small one.
     """
     import numpy as np
 
@@ -141,8 +150,8 @@ def learn_filters(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) ->
     labelled = docs.select("text", "lang", F.xxhash64("doc_id", "text").alias("h")).where(F.col("lang") != UNKNOWN)
     totals = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     rows = sum(t["count"] for t in totals)
-    languages = [t["lang"] for t in totals[:MAX_LANGUAGES]]
-    shares = [max(sample_documents / rows, LANGUAGE_DOCUMENTS / t["count"]) for t in totals[:MAX_LANGUAGES]]
+    languages = [t["lang"] for t in totals]
+    shares = [max(sample_documents / rows, LANGUAGE_DOCUMENTS / t["count"]) for t in totals]
     listed = json.dumps([{"lang": lang, "i": i, "drawn": share} for i, (lang, share) in enumerate(zip(languages, shares))])
     known = spark.range(1).select(F.inline(F.from_json(F.lit(listed), "array<struct<lang: string, i: int, drawn: double>>")))
     drawn = F.pmod("h", F.lit(1 << 20)) < F.col("drawn") * (1 << 20)
@@ -171,12 +180,19 @@ def learn_filters(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) ->
         .join(F.broadcast(sizes), "i")
         .where(F.col("documents") / F.col("size") >= MIN_DOCUMENT_SHARE)
     )
-    # At most 1/MIN_DOCUMENT_SHARE as many rows as a document has n-grams.
-    found = common.groupBy("gram").agg(F.bit_or(F.expr("shiftleft(1L, i)")).alias("mask")).toPandas()
-    grams, bits = (found[c].to_numpy(dtype=np.int64).view(np.uint64) for c in ("gram", "mask"))
-    masks = np.zeros(POSITIONS, dtype=np.uint64)
-    for at in positions(grams):
-        np.bitwise_or.at(masks, at, bits)
+    # The same as :func:`positions`, so that no more than the filters' own
+    # words are collected.
+    both = F.array(F.pmod("gram", F.lit(POSITIONS)), F.pmod(F.shiftrightunsigned("gram", 40), F.lit(POSITIONS)))
+    bits = common.select(
+        F.explode(both).alias("position"),
+        F.floor(F.col("i") / WORD_BITS).alias("word"),
+        F.expr(f"shiftleft(1L, i % {WORD_BITS})").alias("bit"),
+    )
+    found = bits.groupBy("position", "word").agg(F.bit_or("bit").alias("mask")).toPandas()
+    masks = np.zeros((POSITIONS, -(-len(languages) // WORD_BITS)), dtype=np.uint64)
+    masks[found["position"].to_numpy(dtype=np.int64), found["word"].to_numpy(dtype=np.int64)] = (
+        found["mask"].to_numpy(dtype=np.int64).view(np.uint64)
+    )
     counts.unpersist()
     return LanguageFilters(languages, masks, letters)
 

@@ -74,3 +74,13 @@ def test_rare_languages_are_learned_from_a_small_sample(spark):
     docs = corpus(spark).union(spark.createDataFrame(rare, "doc_id long, text string, lang string"))
     filters = L.learn_filters(docs, sample_documents=1)
     assert filters.identify("torŋa meŋi")[0] == "xx" and filters.identify("torŋa meŋi")[1] > 0.5
+
+
+def test_more_languages_than_a_mask_word_has_bits(spark):
+    # Made-up languages, each with three words of letters of its own.
+    own = {f"l{i:03}": [chr(0x4E00 + 8 * i + k) * 2 + chr(0x4E01 + 8 * i + k) * 2 for k in range(3)] for i in range(150)}
+    rows = [(" ".join(words), lang) for lang, words in own.items() for _ in range(2)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string")
+    filters = L.learn_filters(docs)
+    assert len(filters.languages) == 150
+    assert {lang: filters.identify(words[1])[0] for lang, words in own.items()} == {lang: lang for lang in own}
