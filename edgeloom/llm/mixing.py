@@ -7,111 +7,135 @@ floor((i - 1) / w) and the deadline ceil(i / w).  Filling every slot with
 the released block whose deadline comes first keeps each source less than
 one block away from its exact share at every point.
 
-The weights are rounded to whole slots of a fixed period, so the schedule
-repeats: one period is planned, and every document finds its slot from its
-number within its source with column arithmetic.
+The weights are never rounded, so this holds at any length.  The planner
+goes through the slots once and notes how far each source is at the start of
+every period.  From these notes the periods' slots are written out side by
+side, and every document finds its block's slot with a join.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
 import json
+import math
+from collections.abc import Iterator
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.frames import free_name, read_documents, row_keys
+from edgeloom.llm.frames import free_name, map_rows, read_documents, row_keys
 from edgeloom.llm.numbering import number_rows
 from edgeloom.sources.workspace import cut_lineage
 
 BLOCK_DOCUMENTS = 16
-# Slots in a period; at least ten for every source.
+# Slots written out together, and periods in a task.
 PERIOD_SLOTS = 1000
+TASK_PERIODS = 100
 # Default weights are the sources' document counts to this power: small
 # sources are shown more often than their size alone would give.
 SMOOTHING = 0.7
 
 
-def quotas(weights: dict[str, float], period: int = PERIOD_SLOTS) -> dict[str, int]:
-    """Whole slots of a period for each source, at least one, by largest
-    remainder."""
-    period = max(period, 10 * len(weights))
-    total = sum(weights.values())
-    spare = period - len(weights)
-    exact = {s: 1 + spare * w / total for s, w in weights.items()}
-    slots = {s: int(x) for s, x in exact.items()}
-    by_rest = sorted(weights, key=lambda s: (slots[s] - exact[s], s))
-    for s in by_rest[: period - sum(slots.values())]:
-        slots[s] += 1
-    return slots
-
-
-def plan_period(slots: dict[str, int]) -> dict[str, list[int]]:
-    """The slots each source's blocks take in one period: the released
-    block with the earliest deadline goes first."""
-    period = sum(slots.values())
-    taken: dict[str, list[int]] = {s: [] for s in slots}
-    waiting = [(0, s) for s in sorted(slots)]  # (release of the next block, source)
+def whole_shares(weights: list[float]) -> list[int]:
+    """Whole numbers in exactly the proportions of ``weights``."""
+    exact = [Fraction(w) for w in weights]
+    common = math.lcm(*(w.denominator for w in exact))
+    return [int(w * common) for w in exact]
+
+
+def deal(shares: list[int], taken: list[int], slot: int = 0) -> Iterator[int]:
+    """The source of every slot from ``slot`` on, without end, when the
+    sources have ``taken`` so many blocks before it: the released block with
+    the earliest deadline goes first."""
+    total, taken = sum(shares), list(taken)
+    waiting = [(n * total // share, s) for s, (n, share) in enumerate(zip(taken, shares))]  # (release, source)
     heapq.heapify(waiting)
-    released: list[tuple[int, str]] = []  # (deadline, source)
-    for slot in range(period):
-        while waiting and waiting[0][0] <= slot:
+    released: list[tuple[int, int]] = []  # (deadline, source)
+    for now in itertools.count(slot):
+        while waiting and waiting[0][0] <= now:
             _, s = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(len(taken[s]) + 1) * period // slots[s]), s))
+            heapq.heappush(released, (-(-(taken[s] + 1) * total // shares[s]), s))
         _, s = heapq.heappop(released)
-        taken[s].append(slot)
-        if len(taken[s]) < slots[s]:
-            heapq.heappush(waiting, (len(taken[s]) * period // slots[s], s))
-    return taken
-
-
-def plan_sources(
-    counts: dict[str, int], weights: dict[str, float] | None, block: int
-) -> dict[str, dict[str, int | list[int]]]:
-    """For each source: its first number in the table, its documents, how
-    many the mixture takes from it, and its slots in a period.
-
-    The mixture is as long as it takes every document to appear.  Sources
-    that fall short of their share by then start again from their first.
-    """
+        taken[s] += 1
+        heapq.heappush(waiting, (taken[s] * total // shares[s], s))
+        yield s
+
+
+def plan_slots(blocks: list[int], shares: list[int], period: int = PERIOD_SLOTS) -> tuple[list[list[int]], list[int]]:
+    """The blocks each source has taken at the start of every period, and at
+    the end of the mixture, which comes once all ``blocks`` have a slot."""
+    taken, starts, missing = [0] * len(blocks), [], len(blocks)
+    for slot, s in enumerate(deal(shares, taken)):
+        if slot % period == 0:
+            starts.append(list(taken))
+        taken[s] += 1
+        missing -= taken[s] == blocks[s]
+        if not missing:
+            return starts, taken
+
+
+def write_slots(spark: SparkSession, shares: list[int], starts: list[list[int]], ends: list[int]) -> DataFrame:
+    """Rows of (turn, slot) for all blocks of the mixture; turns number the
+    first source's blocks, then the second's, and so on."""
+    first = list(itertools.accumulate(ends, initial=0))
+    shared = spark.sparkContext.broadcast(starts)
+
+    def write(columns):
+        turns, slots = [], []
+        for period in columns[0]:
+            taken, at = list(shared.value[period]), period * PERIOD_SLOTS
+            count = min(PERIOD_SLOTS, first[-1] - at)
+            for slot, s in zip(range(at, at + count), deal(shares, taken, at)):
+                turns.append(first[s] + taken[s])
+                slots.append(slot)
+                taken[s] += 1
+        return turns, slots
+
+    periods = spark.range(0, len(starts), 1, -(-len(starts) // TASK_PERIODS))
+    # Written down, so that the join knows its size.
+    return cut_lineage(map_rows(periods, write, "turn long, slot long"), "mixing")
+
+
+def source_weights(counts: dict[str, int], weights: dict[str, float] | None) -> dict[str, float]:
     weights = weights or {s: n**SMOOTHING for s, n in counts.items()}
     missing = sorted(s for s in counts if not weights.get(s, 0) > 0)
     if missing:
         raise ValueError(f"no positive target weight for sources {missing}")
-    slots = plan_period(quotas({s: weights[s] for s in counts}))
-    period = sum(map(len, slots.values()))
-
-    def slot_of(s: str, number: int) -> int:
-        return number // len(slots[s]) * period + slots[s][number % len(slots[s])]
-
-    length = max(slot_of(s, (n - 1) // block) for s, n in counts.items()) + 1
-    plan, first = {}, 0
-    for s in sorted(counts, key=str.encode):
-        whole, rest = divmod(length, period)
-        blocks = whole * len(slots[s]) + sum(x < rest for x in slots[s])
-        once = blocks == -(-counts[s] // block)
-        plan[s] = {"first": first, "documents": counts[s], "taken": counts[s] if once else blocks * block, "slots": slots[s]}
-        first += counts[s]
-    return plan
+    return {s: weights[s] for s in counts}
 
 
 def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = BLOCK_DOCUMENTS) -> DataFrame:
     """Schedule ``docs`` by their column ``source`` and add ``mix``: the
     slot, the place within its block, and the pass over its source.
 
-    No document is left out.  A missing source counts as the empty one.
+    The mixture is as long as it takes every document to appear.  Sources
+    that fall short of their share by then start again from their first.  A
+    missing source counts as the empty one.
     ``weights`` needs a positive value for every source.
     """
     keys = row_keys(docs)
-    source, number, plan = (free_name(docs, n) for n in ("mix_source", "mix_number", "mix_plan"))
+    source, number, plan, turn, slot = (
+        free_name(docs, n) for n in ("mix_source", "mix_number", "mix_plan", "mix_turn", "mix_slot")
+    )
     keyed = docs.withColumns({source: F.coalesce(F.col("source").cast("string"), F.lit("")), **keys})
     counts = {r[0]: r[1] for r in keyed.groupBy(source).count().collect()}
     if not counts:
         return docs.withColumn("mix", F.lit(None).cast("struct<slot: long, place: int, pass: int>"))
-    planned = json.dumps(plan_sources(counts, weights, block))
-    period = sum(len(p["slots"]) for p in json.loads(planned).values())
-    kind = "map<string, struct<first: long, documents: long, taken: long, slots: array<int>>>"
-    plans = docs.sparkSession.range(1).select(F.explode(F.from_json(F.lit(planned), kind)).alias(source, plan))
+    wanted = source_weights(counts, weights)
+    names = sorted(counts, key=str.encode)
+    shares = whole_shares([wanted[s] for s in names])
+    blocks = [-(-counts[s] // block) for s in names]
+    starts, ends = plan_slots(blocks, shares)
+    planned, first, first_turn = {}, 0, 0
+    for s, once, end in zip(names, blocks, ends):
+        taken = counts[s] if end == once else end * block
+        planned[s] = {"first": first, "documents": counts[s], "taken": taken, "first_turn": first_turn}
+        first, first_turn = first + counts[s], first_turn + end
+    kind = "map<string, struct<first: long, documents: long, taken: long, first_turn: long>>"
+    plans = docs.sparkSession.range(1).select(F.explode(F.from_json(F.lit(json.dumps(planned)), kind)).alias(source, plan))
+    slots = write_slots(docs.sparkSession, shares, starts, ends).toDF(turn, slot)
 
     numbered = number_rows(keyed, [source, *keys], number).join(plans, source)
     p = F.col(plan)
@@ -119,12 +143,10 @@ def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = B
     passes = F.sequence(F.lit(0).cast("long"), F.floor((p["taken"] - 1 - own) / p["documents"]))
     repeated = numbered.withColumn("mix", F.explode(passes))
     at = own + F.col("mix") * p["documents"]
-    in_source = F.floor(at / block)
-    slots = F.size(p["slots"])
-    slot = F.floor(in_source / slots) * period + F.get(p["slots"], (in_source % slots).cast("int"))
-    return repeated.withColumn(
+    placed = repeated.withColumns({turn: p["first_turn"] + F.floor(at / block), number: at}).join(slots, turn)
+    return placed.withColumn(
         "mix",
-        F.struct(slot.alias("slot"), (at % block).cast("int").alias("place"), F.col("mix").cast("int").alias("pass")),
+        F.struct(F.col(slot).alias("slot"), (F.col(number) % block).cast("int").alias("place"), F.col("mix").cast("int").alias("pass")),
     ).select(*docs.columns, "mix")
 
 

@@ -1,3 +1,4 @@
+import itertools
 import random
 
 import pytest
@@ -9,16 +10,24 @@ from edgeloom.llm.numbering import number_rows, running_total
 @pytest.mark.parametrize("seed", range(5))
 def test_every_prefix_is_within_a_block(seed):
     rnd = random.Random(seed)
-    weights = {f"s{i}": rnd.random() ** 3 + 1e-6 for i in range(rnd.randrange(1, 30))}
-    slots = M.quotas(weights)
-    plan = M.plan_period(slots)
-    period = sum(slots.values())
-    at = {t: s for s, taken in plan.items() for t in taken}
-    assert sorted(at) == list(range(period)) and {s: len(t) for s, t in plan.items()} == slots
-    count = dict.fromkeys(slots, 0)
-    for t in range(period):
-        count[at[t]] += 1
-        assert all(abs(count[s] * period - slots[s] * (t + 1)) < period for s in slots)
+    weights = [rnd.random() ** 3 + 1e-6 for _ in range(rnd.randrange(1, 30))]
+    shares, count = M.whole_shares(weights), [0] * len(weights)
+    total = sum(shares)
+    for t, s in enumerate(itertools.islice(M.deal(shares, count), 30_000), 1):
+        count[s] += 1
+        assert all(abs(n * total - share * t) < total for n, share in zip(count, shares))
+
+
+def test_periods_continue_the_schedule(spark):
+    shares = M.whole_shares([0.9, 0.1, 1e-5])
+    starts, ends = M.plan_slots([9000, 40, 1], shares)
+    rows = M.write_slots(spark, shares, starts, ends).orderBy("slot").collect()
+    assert [r.slot for r in rows] == list(range(sum(ends)))
+    taken, first = [0, 0, 0], [0, ends[0], ends[0] + ends[1]]
+    for r, s in zip(rows, M.deal(shares, taken)):
+        assert r.turn == first[s] + taken[s]
+        taken[s] += 1
+    assert taken == ends and ends[2] == 1
 
 
 def test_mixture_is_whole_and_balanced(spark):
@@ -37,7 +46,7 @@ def test_mixture_is_whole_and_balanced(spark):
     seen = dict.fromkeys(weights, 0)
     for t in range(len(blocks)):
         seen[next(iter(blocks[t]))] += 1
-        assert all(abs(seen[s] - w * (t + 1)) < 1.02 for s, w in weights.items())
+        assert all(abs(seen[s] - w * (t + 1)) < 1 + 1e-9 for s, w in weights.items())
     first_pass = [r for r in out if r.mix["pass"] == 0]
     assert len(first_pass) == len(rows)
 
