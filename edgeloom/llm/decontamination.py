@@ -16,10 +16,11 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.llm.frames import free_name, read_documents, text_column
+from edgeloom.sources.workspace import cut_lineage
 
 WINDOW_WORDS = 10
 # A document with more than this share of its words in test items is
@@ -159,20 +160,14 @@ def merged(spans: list[list[int]]) -> list[list[int]]:
     return out
 
 
-def cut_spans(text: str, automaton: ItemAutomaton) -> tuple[str, int]:
-    """``text`` without its matching passages, and how many words went."""
-    removed = 0
-    while spans := merged([[a, b] for a, b, _ in automaton.matches(words_of(text))]):
-        at = [m.span() for m in WORD.finditer(text)]
-        kept, last = [], 0
-        for first, end in spans:
-            kept.append(text[last : at[first][0]])
-            last = at[end - 1][1]
-            removed += end - first
-        # The gap stays a break, and the rest is searched again, so no new
-        # match can arise across it.
-        text = " ".join([*kept, text[last:]])
-    return text, removed
+def cut_spans(text: str, spans: list[list[int]]) -> str:
+    """``text`` without the words in ``spans``; each gap stays a break."""
+    at = [m.span() for m in WORD.finditer(text)]
+    kept, last = [], 0
+    for first, end in spans:
+        kept.append(text[last : at[first][0]])
+        last = at[end - 1][1]
+    return " ".join([*kept, text[last:]])
 
 
 def item_blocks(items: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[list[tuple[str, str]]]:
@@ -192,15 +187,16 @@ def item_blocks(items: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[li
     yield block
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Add ``found`` to ``docs``: the word count, the matching word spans
+def find_contamination(
+    docs: DataFrame, items: DataFrame, block_bytes: int = BLOCK_BYTES, name: str = "found"
+) -> DataFrame:
+    """Add ``name`` to ``docs``: the word count, the matching word spans
     and the ids of the items they come from, sorted as text.
 
     A text that is null or has no words has no spans.
     """
     spark = docs.sparkSession
     kind = "struct<n_words: long, spans: array<array<int>>, items: array<string>>"
-    name = "found"
     found = F.lit(None).cast(kind)
     docs = docs.withColumn(name, found)
     for block in item_blocks(items, block_bytes):
@@ -220,12 +216,16 @@ def find_contamination(docs: DataFrame, items: DataFrame, block_bytes: int = BLO
     return docs
 
 
+def words_in(spans: str) -> Column:
+    """How many words the spans in a column cover."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
+
+
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document lies in benchmark items, and in which."""
     docs = read_documents(spark, tables_dir).select("doc_id", "text")
     found = find_contamination(docs, read_documents(spark, tables_dir, "benchmark"))
-    n_hit = F.aggregate("found.spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
-    return found.select("doc_id", "found", n_hit.alias("n_hit")).select(
+    return found.select("doc_id", "found", words_in("found.spans").alias("n_hit")).select(
         "doc_id",
         "found.n_words",
         "n_hit",
@@ -240,23 +240,26 @@ def remove_contamination(
 ) -> DataFrame:
     """``docs`` without passages of the items.
 
-    Matching spans are cut from ``text``.  A document goes when they cover
-    more than ``max_coverage`` of its words.  Texts without a match, null
-    ones included, are unchanged.
+    The spans that match any item are cut from ``text`` together.  A
+    document goes when they cover more than ``max_coverage`` of its words.
+    Texts without a match, null ones included, are unchanged.
     """
-    spark = docs.sparkSession
-    cut = free_name(docs, "cut")
-    kind = "struct<text: string, words: long, removed: long>"
-    for block in item_blocks(items, block_bytes):
-        shared = spark.sparkContext.broadcast(block)
-
-        def clean(texts, shared=shared):
-            automaton = ItemAutomaton(shared.value)
-            for text in texts:
-                rest, removed = (text, 0) if text is None else cut_spans(text, automaton)
-                yield {"text": rest, "words": len(words_of(text)), "removed": removed}
-
-        docs = docs.withColumn(cut, text_column(clean, kind)("text"))
-        docs = docs.where(F.col(cut)["removed"] <= max_coverage * F.col(cut)["words"])
-        docs = docs.withColumn("text", F.col(cut)["text"]).drop(cut)
-    return docs
+    found = free_name(docs, "found")
+    spans = f"{found}.spans"
+
+    def cut(texts, found_spans):
+        return (cut_spans(t, s) if s else t for t, s in zip(texts, found_spans))
+
+    def search(some: DataFrame) -> DataFrame:
+        return find_contamination(some, items, block_bytes, found)
+
+    covered = words_in(spans) > max_coverage * F.col(found)["n_words"]
+    searched = cut_lineage(search(docs).where(~covered), "decontamination")
+    clean = searched.where(F.size(spans) == 0).drop(found)
+    # Words on both sides of a gap can match an item, so texts that were cut
+    # are searched again until nothing is found in them.
+    while not (matching := searched.where(F.size(spans) > 0)).isEmpty():
+        rest = matching.withColumn("text", text_column(cut, "string")("text", spans)).drop(found)
+        searched = cut_lineage(search(cut_lineage(rest, "decontamination")), "decontamination")
+        clean = clean.union(searched.where(F.size(spans) == 0).drop(found))
+    return clean

@@ -75,6 +75,21 @@ def test_removal_leaves_no_match(spark):
     assert slow_report(rows[0], items)[1] == 0 and filler in rows[0]
 
 
+def test_removal_does_not_depend_on_blocks(spark):
+    a, b, own = ([f"{c}{i}" for i in range(30)] for c in "abw")
+    items = [(1, " ".join(a)), (2, " ".join(b)), (3, " ".join(a[20:] + own[:8]))]
+    texts = [
+        " ".join(a[:12] + own[:16] + b[:12]),  # 30 % of the words in each of two items
+        " ".join(own[10:] + a[15:] + own[:8] + own[10:]),  # two items' passages overlap
+        " ".join(own[10:] + a[:5] + b[:15] + a[5:12] + own[10:]),  # a passage closes up once another is cut
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = spark.createDataFrame(items, "item_id long, text string")
+    for block_bytes in (D.BLOCK_BYTES, 1):
+        out = {r.doc_id: r.text.split() for r in D.remove_contamination(docs, table, block_bytes=block_bytes).collect()}
+        assert out == {1: own[10:] * 2, 2: own[10:] * 2}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
