@@ -43,10 +43,29 @@ SHORT_WORDS = 100
 # What a stem that says nothing costs a segment.
 GAP = -0.5
 WORDS = re.compile(r"[^\W\d_]+")
+# Longer runs of letters hold several words.
+LONG_WORD = 20
+# Letters of scripts that put no spaces between words: Thai, Lao, Burmese,
+# Khmer, Japanese and Chinese.
+UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]"
+)
+
+
+def pieces(run: str) -> list[str]:
+    """A run of letters as words.  Where words can begin inside it, there is
+    an overlapping piece for every beginning: two letters in scripts without
+    spaces, and as many as the longest stem in other long runs."""
+    size = 2 if UNSPACED.search(run) else STEM_LETTERS[-1] if len(run) > LONG_WORD else len(run)
+    return [run[i : i + size] for i in range(max(1, len(run) - size + 1))]
 
 
 def words_of(text: str | None) -> list[str]:
-    return WORDS.findall((text or "").lower())
+    lowered = (text or "").lower()
+    runs = WORDS.findall(lowered)
+    if UNSPACED.search(lowered) or len(max(runs, key=len, default="")) > LONG_WORD:
+        return [piece for run in runs for piece in pieces(run)]
+    return runs
 
 
 def stems(word: str) -> set[str]:
@@ -92,13 +111,9 @@ class ToxicityModel:
     slope: float = 1.0
 
     def word_scores(self, words: list[str]) -> list[float]:
-        """Each word's strongest stem, or ``GAP`` if none is known.  A word
-        seen before in the text tells nothing new."""
-        scores = dict.fromkeys(words, 0.0)
-        for word in scores:
-            scores[word] = max(self.weights.get(s, GAP) for s in stems(word))
-        pop = scores.pop
-        return [pop(w, GAP) for w in words]
+        """Each word's strongest stem, or ``GAP`` if none is known."""
+        scores = {word: max(self.weights.get(s, GAP) for s in stems(word)) for word in set(words)}
+        return [scores[w] for w in words]
 
     def passages(self, text: str | None) -> list[tuple[int, int, float]]:
         """The text's toxic passages as (first word, end, log-odds)."""
@@ -106,9 +121,20 @@ class ToxicityModel:
 
     def evidence(self, text: str | None) -> float:
         """The log of all segments' likelihood ratios together, per word of
-        the text; longer clean texts reach higher segments by chance."""
+        the text; longer clean texts reach higher segments by chance.
+
+        A word that is repeated tells nothing new.  The highest segment that
+        has it counts it once, and a segment's score is lowered to the share
+        of its toxic words' scores that is new.
+        """
         words = words_of(text)
-        ratio = sum(math.expm1(min(s, 50.0)) for _, _, s in maximal_segments(self.word_scores(words)))
+        scores = self.word_scores(words)
+        ratio, seen = 0.0, set()
+        for start, end, score in sorted(maximal_segments(scores), key=lambda s: -s[2]):
+            toxic = [(w, s) for w, s in zip(words[start:end], scores[start:end]) if s > 0]
+            new = {w: s for w, s in toxic if w not in seen}
+            seen.update(new)
+            ratio += math.expm1(min(score * sum(new.values()) / sum(s for _, s in toxic), 50.0))
         return math.log1p(ratio) - math.log(max(len(words), SHORT_WORDS))
 
     def surprise(self, evidence: float) -> float:
