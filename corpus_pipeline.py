@@ -34,8 +34,10 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sources reach their target shares; small ones are repeated in whole passes."""
-    return mixing.mix(docs).drop("mix")
+    """Sources reach their target shares; small ones are repeated in whole
+    passes.  The rows come in the order of the mixture."""
+    order = ["mix.slot", "mix.place"]
+    return mixing.mix(docs).repartitionByRange(*order).sortWithinPartitions(*order).drop("mix")
 
 
 def cut_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

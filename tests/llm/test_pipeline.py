@@ -1,4 +1,5 @@
 import corpus_pipeline as P
+from edgeloom.llm import mixing
 from edgeloom.llm.frames import read_documents
 
 
@@ -16,3 +17,12 @@ def test_stages_pass_documents_on(spark, data_root, tmp_path):
     assert docs.select("doc_id").distinct().count() <= clean
     sizes = [r[1] for r in docs.groupBy("shard").count().collect()]
     assert len(sizes) == 8 and max(sizes) - min(sizes) <= 1
+
+
+def test_mixed_rows_are_written_in_order(spark, tmp_path):
+    rows = [(i, f"text {i}", "big" if i % 10 else "small") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    planned = [r.doc_id for r in mixing.mix(docs).orderBy("mix.slot", "mix.place").collect()]
+    P.mix_sources(spark, docs, "").write.parquet(f"{tmp_path}/mixed")
+    files = sorted((tmp_path / "mixed").glob("*.parquet"))
+    assert [r.doc_id for f in files for r in spark.read.parquet(str(f)).collect()] == planned
