@@ -37,6 +37,16 @@ def free_name(df: DataFrame, wanted: str) -> str:
     return name
 
 
+def make_room(df: DataFrame, *added: str) -> DataFrame:
+    """``df`` ready for new columns ``added``: a column that has one of
+    these names already stays under a free variant of it."""
+    taken = {c.lower() for c in df.columns}
+    for name in added:
+        if name.lower() in taken:
+            df = df.withColumnRenamed(name, free_name(df, name))
+    return df
+
+
 def row_keys(docs: DataFrame, *more: str) -> dict[str, Column]:
     """Two hash columns that together identify a row by its id, its text
     and the columns ``more``, under names that ``docs`` does not use."""
