@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.functions import ids
+from edgeloom.operators.communities import communities
 from edgeloom.operators.components import connected_components
 from edgeloom.operators.edges import EDGE_COLUMNS, NULL_NODES, OPT_OUT_NODE, merges
 from edgeloom.operators.joins import join_grouped
 from edgeloom.plans.runs import run_edges, run_feed
 from edgeloom.sources.tables import SOR_EDGES, read_table
+from edgeloom.sources.workspace import cut_lineage
 
 
 def merge_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,6 +50,14 @@ def cluster_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def cluster_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every node with its cluster and, within it, the community of
+    individuals that share most of their cookies and devices."""
+    graph = cut_lineage(merge_graph(spark, tables_dir).distinct(), "merge-graph")
+    groups = communities(graph.select(F.col("a").alias("owner"), F.col("b").alias("thing")))
+    return connected_components(graph).join(groups, "node").select("node", "cluster", "community")
+
+
 def household_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Individuals joined through shared devices or real households.
 
