@@ -17,7 +17,7 @@ from edgeloom.operators.edges import EDGE_COLUMNS, EDGE_FILE_COLUMNS, NULL_NODES
 from edgeloom.operators.hashing import spread_output as arrange
 from edgeloom.plans.runs import run_edges
 from edgeloom.plans.staging import output_file_count
-from edgeloom.sources.store import STORE_SCHEMA, compact_store, path_exists, read_store, write_edges
+from edgeloom.sources.store import STORE_SCHEMA, path_exists, read_store, write_edges
 from edgeloom.sources.tables import SOR_EDGES, SOR_FILES, read_table
 from edgeloom.sources.workspace import cut_lineage, fresh_dir
 
@@ -223,11 +223,6 @@ def spread_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def compaction_report(spark: SparkSession, store_root: str, max_files: int = 2) -> DataFrame:
-    """Compact a directory store in place; rows and files per directory."""
-    return compact_store(spark, store_root, max_files)
-
-
 def individual_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last merge date of every individual across the store and
     the run, with its distinct dates and Y nodes (opt-outs and the made-up

@@ -1,60 +1,35 @@
-"""Corrections of edges that the store has already published.
+"""Corrections of edges that a published store already holds.
 
-Both jobs find the directories they change, rewrite only those, and commit
-the change in one step, so readers never see half of it.
+Both jobs find the date and type directories they change, write only those
+anew, and publish the change in one step, so readers never see half of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.functions import ids
 from edgeloom.operators.edges import EDGE_COLUMNS, NULL_NODES, build_edges, detaches, merges
 from edgeloom.operators.joins import join_grouped
-from edgeloom.sources.store import (
-    NULL_PARTITION,
-    files_in_use,
-    is_committed,
-    read_store,
-    replace_files,
-)
+from edgeloom.sources.published import PUBLISH_FILES, in_directories, publish, published_steps, stage_edges
 from edgeloom.sources.workspace import cut_lineage
 
-# Most files a rewrite leaves in one directory.
-REWRITE_FILES = 4
-
-
-def _files_of(files: list[str], directories: set[tuple[str | None, str]]) -> list[str]:
-    """The files that lie in the given date and type directories."""
-    names = {f"date={NULL_PARTITION if d is None else d}/type={t}" for d, t in directories}
-    return [f for f in files if "/".join(f.split("/")[-3:-1]) in names]
-
 
-def _in_directories(directories: set[tuple[str | None, str]]) -> Column:
-    """Rows of the given directories; a filter on directory names alone."""
-    found = F.lit(False)
-    for edge_type in sorted({t for _, t in directories}):
-        dates = [d for d, t in directories if t == edge_type]
-        day = F.col("date").isin([d for d in dates if d is not None])
-        if None in dates:
-            day = F.coalesce(day, F.lit(False)) | F.col("date").isNull()
-        found = found | ((F.col("type") == edge_type) & day)
-    return found
-
-
-def erase_opted_out(
-    spark: SparkSession, root: str, name: str, max_files: int = REWRITE_FILES
-) -> DataFrame:
+def erase_opted_out(spark: SparkSession, store: str, folder: str, max_files: int = PUBLISH_FILES) -> DataFrame:
     """Remove the merges of cookies and devices that opted out later.
 
     Merges on or after a device's last opt-out stay, and so do opt-outs,
-    rows without a date and the null nodes, which stand for no device.
-    ``name`` names the request in the store's records.  Returns the merge
-    rows before and after, and the devices erased, per date.
+    rows without a date and the null nodes, which stand for no device.  New
+    files go below ``folder``.  Returns the merge rows before and after, and
+    the devices erased, per date.
+
+    The replaced files stay for readers that still use them.  For a privacy
+    request, delete them once those have finished.
     """
-    held = read_store(spark, root)
-    files = files_in_use(spark, root, held)
+    seen, held = published_steps(spark, store), spark.table(store)
     last_detach = (
         detaches(held)
         .where(F.col("date").isNotNull() & ~F.col("NodeYIdVal").isin(*NULL_NODES))
@@ -74,18 +49,20 @@ def erase_opted_out(
     # One entry per date.
     changed = {(r.date, ids.MERGE) for r in report.where("rows_after < rows_before").select("date").collect()}
     if changed:
-        kept = judged.where(_in_directories(changed) & ~F.col("erased"))
-        replace_files(kept, root, _files_of(files, changed), max_files, name)
+        name = f"erasure-{uuid.uuid4().hex}"
+        kept = judged.where(F.expr(in_directories(changed)) & ~F.col("erased"))
+        publish(spark, store, name, stage_edges(kept, store, folder, name, max_files), changed, seen)
     return report
 
 
 def replace_run_edges(
     spark: SparkSession,
-    root: str,
+    store: str,
+    folder: str,
     name: str,
     published: DataFrame,
     corrected: DataFrame,
-    max_files: int = REWRITE_FILES,
+    max_files: int = PUBLISH_FILES,
 ) -> DataFrame:
     """Turn what one run published into what it should have published.
 
@@ -95,7 +72,8 @@ def replace_run_edges(
     Returns the edges that only the store before (``removed``) or only the
     store after (``added``) holds.
     """
-    if is_committed(spark, root, name):
+    seen = published_steps(spark, store)
+    if name in seen:
         return spark.createDataFrame([], ", ".join(f"{c} string" for c in [*EDGE_COLUMNS, "change"]))
     steps = published.select(*EDGE_COLUMNS, F.lit(-1).alias("step")).unionByName(
         corrected.select(*EDGE_COLUMNS, F.lit(1).alias("step"))
@@ -105,10 +83,9 @@ def replace_run_edges(
     # One entry per date and type.
     changed = {(r.date, r.type) for r in steps.select("date", "type").distinct().collect()}
 
-    held = read_store(spark, root)
-    files = files_in_use(spark, root, held)
     copies = (
-        held.where(_in_directories(changed))
+        spark.table(store)
+        .where(in_directories(changed))
         .select(*EDGE_COLUMNS, F.lit(1).alias("before"), F.lit(0).alias("step"))
         .unionByName(steps.select(*EDGE_COLUMNS, F.lit(0).alias("before"), "step"))
         .groupBy(*EDGE_COLUMNS)
@@ -117,7 +94,7 @@ def replace_run_edges(
     copies = cut_lineage(copies, "corrected-directories")
     if changed:
         rows = copies.where("after > 0").select(*EDGE_COLUMNS, F.explode(F.sequence(F.lit(1), "after")))
-        replace_files(rows, root, _files_of(files, changed), max_files, name)
+        publish(spark, store, name, stage_edges(rows, store, folder, name, max_files), changed, seen)
     change = F.when((F.col("before") > 0) & (F.col("after") <= 0), "removed").when(
         (F.col("before") == 0) & (F.col("after") > 0), "added"
     )
@@ -125,7 +102,7 @@ def replace_run_edges(
 
 
 def relabel_deliveries(
-    spark: SparkSession, root: str, name: str, feed: DataFrame, labelled: str, meant: str
+    spark: SparkSession, store: str, folder: str, name: str, feed: DataFrame, labelled: str, meant: str
 ) -> DataFrame:
     """Correct a published run whose files carried the wrong dataset type.
 
@@ -133,5 +110,5 @@ def relabel_deliveries(
     """
     right = F.when(F.col("dataset_type") == labelled, F.lit(meant)).otherwise(F.col("dataset_type"))
     return replace_run_edges(
-        spark, root, name, build_edges(feed), build_edges(feed.withColumn("dataset_type", right))
+        spark, store, folder, name, build_edges(feed), build_edges(feed.withColumn("dataset_type", right))
     )

@@ -5,25 +5,21 @@ names.  Writes always append, so a late file never replaces a published
 day, and merges and detaches go out in one write job.  Reads use an
 explicit all-string schema, so dates stay ``yyyy-MM-dd`` text.
 
-Rewrites (compaction, erasure, corrections) never touch published files.
-They write new ones under ``_rewrites/`` and commit one small record that
-names the files they replace; :func:`read_store` follows the records.
+A store that is also rewritten, or whose readers must never see half a run,
+belongs in the catalog: see :mod:`edgeloom.sources.published`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from edgeloom.operators.edges import EDGE_COLUMNS, EDGE_FILE_COLUMNS
+from edgeloom.operators.edges import EDGE_COLUMNS
 from edgeloom.operators.hashing import DETACH_FILES, spread_output
-from edgeloom.sources.workspace import cut_lineage
 
 # All-string schema of a store read: the file columns, then the
 # directory columns.
@@ -31,7 +27,7 @@ STORE_SCHEMA = T.StructType([T.StructField(c, T.StringType(), True) for c in EDG
 
 # CSV options of the store.  Spaces around ids are data, so the writer
 # must not trim them, and a carriage return in an id does not end a line.
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -79,7 +75,7 @@ def append_edges(
     (
         spread.write.mode("append")
         .partitionBy("date", "type")
-        .options(**_WRITE_OPTIONS)
+        .options(**WRITE_OPTIONS)
         .csv(store_path(root, subdir))
     )
     return True
@@ -104,41 +100,6 @@ def partition_dirs(folder: str, dates: list[str | None], types: list[str]) -> li
     return [f"{folder}/date={NULL_PARTITION if d is None else d}/type={t}" for d in dates for t in types]
 
 
-def _rewrites(root: str, subdir: str) -> str:
-    return f"{root.rstrip('/')}/_rewrites/{subdir}".rstrip("/")
-
-
-def _committed(spark: SparkSession, root: str, subdir: str) -> tuple[list[str], list[str]]:
-    """Folders that rewrites added to the store, and the files they replaced.
-
-    There is one entry per replaced file: no more than the readers list anyway.
-    """
-    path = f"{_rewrites(root, subdir)}/committed"
-    if not path_exists(spark, path):
-        return [], []
-    records = spark.read.schema("folder string, replaced array<string>").json(path).collect()
-    return [r.folder for r in records], [f for r in records for f in r.replaced]
-
-
-def file_key(path: str) -> str:
-    """A data file's directories and name, which no other file shares."""
-    return "/".join(path.split("/")[-3:])
-
-
-def _read_folder(
-    spark: SparkSession, folder: str, dates: list[str] | None = None, types: list[str] | None = None
-) -> DataFrame | None:
-    """The edges of one folder of date and type directories; None without any."""
-    if dates is not None or types is not None:
-        wanted = partition_dirs(folder, dates or [], types or ["merge", "detach"])
-    else:
-        wanted = [folder]
-    paths = [p for p in wanted if path_exists(spark, p)]
-    if not paths:
-        return None
-    return spark.read.schema(STORE_SCHEMA).options(**_READ_OPTIONS).option("basePath", folder).csv(paths)
-
-
 def read_store(
     spark: SparkSession,
     root: str,
@@ -150,23 +111,20 @@ def read_store(
     """The store's edges (eleven string columns).
 
     With ``dates`` and ``types`` only those directories are listed and
-    read.  ``with_file`` adds ``part_file``, each row's file path.  Files
-    that a committed rewrite replaced are skipped and its own files read.
+    read.  ``with_file`` adds ``part_file``, each row's file path.
     """
-    folders, replaced = _committed(spark, root, subdir)
-    out = None
-    for folder in [store_path(root, subdir), *(f"{_rewrites(root, subdir)}/{f}" for f in folders)]:
-        df = _read_folder(spark, folder, dates, types)
-        if df is None:
-            continue
-        if replaced:
-            df = df.where(~F.substring_index("_metadata.file_path", "/", -3).isin(replaced))
-        df = df.select("*", *([F.col("_metadata.file_path").alias("part_file")] if with_file else []))
-        out = df if out is None else out.unionByName(df)
-    if out is None:
-        extra = [T.StructField("part_file", T.StringType())] if with_file else []
-        return spark.createDataFrame([], T.StructType(STORE_SCHEMA.fields + extra))
-    return out
+    folder = store_path(root, subdir)
+    if dates is not None or types is not None:
+        wanted = partition_dirs(folder, dates or [], types or ["merge", "detach"])
+    else:
+        wanted = [folder]
+    paths = [p for p in wanted if path_exists(spark, p)]
+    extra = ["_metadata.file_path"] if with_file else []
+    if not paths:
+        fields = [*STORE_SCHEMA.fields, *(T.StructField("part_file", T.StringType()) for _ in extra)]
+        return spark.createDataFrame([], T.StructType(fields))
+    held = spark.read.schema(STORE_SCHEMA).options(**_READ_OPTIONS).option("basePath", folder).csv(paths)
+    return held.select("*", *(F.col(c).alias("part_file") for c in extra))
 
 
 def read_store_dates(
@@ -182,93 +140,3 @@ def read_store_dates(
     start, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
     days = [(start + dt.timedelta(days=i)).isoformat() for i in range((end - start).days + 1)]
     return read_store(spark, root, dates=days, types=[edge_type], subdir=subdir)
-
-
-class StoreChanged(RuntimeError):
-    """Another rewrite replaced some of the same files first."""
-
-
-def is_committed(spark: SparkSession, root: str, name: str, subdir: str = "LV/incr") -> bool:
-    """Whether the rewrite called ``name`` has taken effect."""
-    return path_exists(spark, f"{_rewrites(root, subdir)}/committed/{name}.json")
-
-
-def replace_files(
-    edges: DataFrame, root: str, files: list[str], max_files: int, name: str, subdir: str = "LV/incr"
-) -> str:
-    """Put ``edges`` in the place of the store's ``files`` in one step.
-
-    The edges are written beside the store, at most ``max_files`` files per
-    directory.  Then one small record appears under its final name: readers
-    see all the old files before that and all the new ones after it.  A
-    failure before that leaves the store as it was, and rows appended
-    meanwhile stay.  Replaced files are not deleted; once no reader uses
-    them, the caller may archive them.  ``files`` are paths from
-    :func:`read_store` or ``inputFiles``.  Returns the new files' folder.
-    """
-    spark = edges.sparkSession
-    base = _rewrites(root, subdir)
-    folder = f"{name}-{uuid.uuid4().hex}"
-    slot = F.pmod(F.xxhash64(*EDGE_FILE_COLUMNS), F.lit(max_files))
-    (
-        edges.select(*EDGE_COLUMNS, slot.alias("_slot"))
-        .repartition("date", "type", "_slot")
-        .drop("_slot")
-        .write.partitionBy("date", "type")
-        .options(**_WRITE_OPTIONS)
-        .csv(f"{base}/{folder}")
-    )
-    keys = {file_key(f) for f in files}
-    if keys & set(_committed(spark, root, subdir)[1]) or is_committed(spark, root, name, subdir):
-        raise StoreChanged(f"{name}: the store was rewritten meanwhile; run it again")
-    record = json.dumps({"folder": folder, "replaced": sorted(keys)})
-    fs, final = _hadoop_fs(spark, f"{base}/committed/{name}.json")
-    # Readers skip names that start with a dot.
-    draft = _hadoop_fs(spark, f"{base}/committed/.{folder}")[1]
-    out = fs.create(draft, False)
-    try:
-        out.write(bytearray(record, "utf-8"))
-    finally:
-        out.close()
-    if not fs.rename(draft, final):
-        raise StoreChanged(f"{name}: could not commit the rewrite")
-    return f"{base}/{folder}"
-
-
-def files_in_use(spark: SparkSession, root: str, held: DataFrame, subdir: str = "LV/incr") -> list[str]:
-    """The files that ``held``, a plain read of the store, takes its rows from."""
-    replaced = set(_committed(spark, root, subdir)[1])
-    return [f for f in held.inputFiles() if file_key(f) not in replaced]
-
-
-def compact_store(
-    spark: SparkSession,
-    root: str,
-    max_files: int,
-    subdir: str = "LV/incr",
-) -> DataFrame:
-    """Rewrite each date/type directory into at most ``max_files`` files,
-    dropping exact repeats inside it.
-
-    All directories change over in one step; see :func:`replace_files`.
-    Returns per directory rows and files before and after.
-    """
-    # One listing serves the counts, the new files and the list of old ones.
-    held = read_store(spark, root, subdir=subdir, with_file=True)
-    files = files_in_use(spark, root, held, subdir)
-    before = held.groupBy("date", "type").agg(
-        F.count(F.lit(1)).alias("rows_before"), F.count_distinct("part_file").alias("files_before")
-    )
-    name = f"compaction-{uuid.uuid4().hex}"
-    folder = replace_files(held.select(*EDGE_COLUMNS).distinct(), root, files, max_files, name, subdir)
-    after = _read_folder(spark, folder).groupBy("date", "type").agg(
-        F.count(F.lit(1)).alias("rows_after"),
-        F.count_distinct("_metadata.file_path").alias("files_after"),
-    )
-    # Rows with a missing date have a directory too.
-    same = before["date"].eqNullSafe(after["date"]) & (before["type"] == after["type"])
-    result = before.join(after, same).select(
-        before["date"], before["type"], "rows_before", "rows_after", "files_before", "files_after"
-    )
-    # Pinned, so the report outlives the replaced files.
-    return cut_lineage(result, "compaction-report")
