@@ -9,7 +9,9 @@ its ``part_file`` is each row's file below the store root.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import itertools
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.functions import ids
@@ -278,3 +280,49 @@ def store_retention(spark: SparkSession, tables_dir: str, cutoff: str = "2024-03
         F.sum("size_bytes").alias("bytes"),
         F.max("last_modified").alias("last_written"),
     )
+
+
+def _levels(cell: Column) -> Column:
+    """The eight totals that a cell of date, type and Y node type counts in."""
+    dims = {"date": "all_dates", "type": "all_types", "NodeYIdType": "all_y_types"}
+    return F.array(
+        *(
+            F.struct(
+                *(F.when(F.lit(name not in summed), cell[name]).alias(name) for name in dims),
+                *(F.lit(name in summed).alias(mark) for name, mark in dims.items()),
+            )
+            for n in range(len(dims) + 1)
+            for summed in itertools.combinations(dims, n)
+        )
+    )
+
+
+def count_cube(edges: DataFrame) -> DataFrame:
+    """Edges, individuals and Y nodes per date, type and Y node type, with
+    all subtotals.
+
+    The marks ``all_dates``, ``all_types`` and ``all_y_types`` tell a total
+    from a missing value.  Each node first gathers the distinct cells it
+    occurs in, of which there are few, and then counts once for every total
+    above them.  So each count takes one shuffle of the nodes, where a plain
+    cube with distinct counts would shuffle sixteen copies of every row.
+    """
+    cell = F.struct("date", "type", "NodeYIdType")
+    measures = ["edges", "individuals", "y_nodes"]
+
+    def counted(rows: DataFrame, levels: Column, measure: str, value: Column) -> DataFrame:
+        zeros = {m: F.lit(0).cast("long") for m in measures} | {measure: value}
+        return rows.select(F.explode(levels).alias("level"), *(c.alias(m) for m, c in zeros.items()))
+
+    cells = edges.groupBy(cell.alias("cell")).agg(F.count("*").alias("rows"))
+    parts = counted(cells, _levels(F.col("cell")), "edges", F.col("rows"))
+    for measure, node in (("individuals", "NodeXIdVal"), ("y_nodes", "NodeYIdVal")):
+        nodes = edges.where(F.col(node).isNotNull()).groupBy(node).agg(F.collect_set(cell).alias("cells"))
+        levels = F.array_distinct(F.flatten(F.transform("cells", _levels)))
+        parts = parts.unionByName(counted(nodes, levels, measure, F.lit(1).cast("long")))
+    return parts.groupBy("level").agg(*(F.sum(m).alias(m) for m in measures)).select("level.*", *measures)
+
+
+def edge_count_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The store's edges counted at every level of date, type and Y node type."""
+    return count_cube(_store(spark, tables_dir))

@@ -79,3 +79,10 @@ WHERE regexp_full_match(part_file, 'LV/incr/date=[0-9]{4}-[0-9]{2}-[0-9]{2}/type
   AND regexp_extract(part_file, 'date=([^/]*)/', 1) < '2024-03-01'
 GROUP BY ALL
 """
+
+EDGE_COUNT_CUBE_SQL = """
+SELECT date, type, NodeYIdType, grouping(date) = 1 AS all_dates, grouping(type) = 1 AS all_types,
+       grouping(NodeYIdType) = 1 AS all_y_types, count(*) AS edges,
+       count(DISTINCT NodeXIdVal) AS individuals, count(DISTINCT NodeYIdVal) AS y_nodes
+FROM sor_edges GROUP BY CUBE (date, type, NodeYIdType)
+"""

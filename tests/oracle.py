@@ -17,6 +17,7 @@ TABLES = [
     "process_def",
     "sor_edges",
     "sor_files",
+    "ledger_events",
     "events",
 ]
 

@@ -23,6 +23,7 @@ CASES = [
     (P.skip_empty_write, S.SKIP_EMPTY_WRITE_SQL),
     (P.store_retention, S.STORE_RETENTION_SQL),
     (P.individual_first_last_seen, S.INDIVIDUAL_FIRST_LAST_SEEN_SQL),
+    (P.edge_count_cube, S.EDGE_COUNT_CUBE_SQL),
 ]
 
 
