@@ -7,10 +7,9 @@ floor((i - 1) / w) and the deadline ceil(i / w).  Filling every slot with
 the released block whose deadline comes first keeps each source less than
 one block away from its exact share at every point.
 
-The weights are never rounded, so this holds at any length.  The planner
-goes through the slots once and notes how far each source is at the start of
-every period.  From these notes the periods' slots are written out side by
-side, and every document finds its block's slot with a join.
+The weights are never rounded, so this holds at any length.  A block is one
+part in 10,000 of the mixture, whatever the size of the corpus.  So the
+schedule is short, and every document finds its slot with a join.
 """
 
 from __future__ import annotations
@@ -22,17 +21,14 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from edgeloom.llm.frames import free_name, map_rows, read_documents, row_keys
-from edgeloom.llm.numbering import number_rows
+from edgeloom.llm.frames import free_name, make_room, read_documents, row_keys
 from edgeloom.sources.workspace import cut_lineage
 
-BLOCK_DOCUMENTS = 16
-# Slots written out together, and periods in a task.
-PERIOD_SLOTS = 1000
-TASK_PERIODS = 100
+# Blocks that a mixture is cut into.
+BLOCKS = 10_000
 # Default weights are the sources' document counts to this power: small
 # sources are shown more often than their size alone would give.
 SMOOTHING = 0.7
@@ -63,39 +59,45 @@ def deal(shares: list[int], taken: list[int], slot: int = 0) -> Iterator[int]:
         yield s
 
 
-def plan_slots(blocks: list[int], shares: list[int], period: int = PERIOD_SLOTS) -> tuple[list[list[int]], list[int]]:
-    """The blocks each source has taken at the start of every period, and at
-    the end of the mixture, which comes once all ``blocks`` have a slot."""
-    taken, starts, missing = [0] * len(blocks), [], len(blocks)
-    for slot, s in enumerate(deal(shares, taken)):
-        if slot % period == 0:
-            starts.append(list(taken))
-        taken[s] += 1
-        missing -= taken[s] == blocks[s]
+def plan_slots(blocks: list[int], shares: list[int]) -> list[list[int]]:
+    """The slots of each source's blocks.  The mixture ends once every
+    source has all its ``blocks``, so some have more by then."""
+    slots: list[list[int]] = [[] for _ in blocks]
+    missing = len(blocks)
+    for slot, s in enumerate(deal(shares, [0] * len(blocks))):
+        slots[s].append(slot)
+        missing -= len(slots[s]) == blocks[s]
         if not missing:
-            return starts, taken
-
+            return slots
 
-def write_slots(spark: SparkSession, shares: list[int], starts: list[list[int]], ends: list[int]) -> DataFrame:
-    """Rows of (turn, slot) for all blocks of the mixture; turns number the
-    first source's blocks, then the second's, and so on."""
-    first = list(itertools.accumulate(ends, initial=0))
-    shared = spark.sparkContext.broadcast(starts)
 
-    def write(columns):
-        turns, slots = [], []
-        for period in columns[0]:
-            taken, at = list(shared.value[period]), period * PERIOD_SLOTS
-            count = min(PERIOD_SLOTS, first[-1] - at)
-            for slot, s in zip(range(at, at + count), deal(shares, taken, at)):
-                turns.append(first[s] + taken[s])
-                slots.append(slot)
-                taken[s] += 1
-        return turns, slots
+def plan_sources(counts: dict[str, int], weights: dict[str, float], block: int | None) -> tuple[dict[str, dict], int]:
+    """What every source does in the mixture, and the size of a block.
 
-    periods = spark.range(0, len(starts), 1, -(-len(starts) // TASK_PERIODS))
-    # Written down, so that the join knows its size.
-    return cut_lineage(map_rows(periods, write, "turn long, slot long"), "mixing")
+    A source has its ``documents``, the number ``taken`` with repeats, and
+    the ``slots`` of its blocks.  One that is due less than a block over the
+    whole mixture has no slots; its documents are spread over all of them.
+    """
+    names = sorted(counts, key=str.encode)
+    total = sum(Fraction(weights[s]) for s in names)
+    length = max(counts[s] * total / Fraction(weights[s]) for s in names)
+    size = block or math.ceil(length / BLOCKS)
+    largest = max(names, key=weights.__getitem__)
+    own = [s for s in names if s == largest or weights[s] * length >= size * total]
+    dealt = plan_slots([-(-counts[s] // size) for s in own], whole_shares([weights[s] for s in own]))
+    end = sum(map(len, dealt))
+    plans = {}
+    for s, slots in zip(own, dealt):
+        last = len(slots) * size == -(-counts[s] // size) * size
+        plans[s] = {"taken": counts[s] if last else len(slots) * size, "slots": slots, "place": 0, "slot_rows": size}
+    place, due = size, end * size / sum(Fraction(weights[s]) for s in own)
+    for s in names:
+        if s not in plans:
+            taken = max(counts[s], round(due * Fraction(weights[s])))
+            rows = taken // end + 2
+            plans[s] = {"taken": taken, "slots": [], "place": place, "slot_rows": rows}
+            place += rows
+    return {s: {"documents": counts[s], "end": end, **p} for s, p in plans.items()}, size
 
 
 def source_weights(counts: dict[str, int], weights: dict[str, float] | None) -> dict[str, float]:
@@ -106,48 +108,75 @@ def source_weights(counts: dict[str, int], weights: dict[str, float] | None) ->
     return {s: weights[s] for s in counts}
 
 
-def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int = BLOCK_DOCUMENTS) -> DataFrame:
+def number_by_source(docs: DataFrame, source: str, name: str) -> tuple[DataFrame, dict[str, int]]:
+    """Add ``name``: each row's number from 0 within its ``source``, in an
+    order by hashes.  Also returns the sources' row counts.
+
+    A source's rows are numbered in as many parts as the session has shuffle
+    partitions, each going on where the part before it ends, so a source
+    that holds most rows is shared out.
+    """
+    keys = row_keys(docs)
+    part, before = free_name(docs, "part"), free_name(docs, "rows_before")
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = docs.withColumns(keys).withColumn(part, F.pmod(F.col(next(iter(keys))), F.lit(parts)))
+    sizes = cut_lineage(keyed.groupBy(source, part).agg(F.count("*").alias("rows")), "mixing")
+    earlier = Window.partitionBy(source).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(source, part, F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias(before))
+    place = F.row_number().over(Window.partitionBy(source, part).orderBy(*keys)) - 1
+    numbered = keyed.withColumn(name, place).join(starts, [source, part]).withColumn(name, F.col(before) + F.col(name))
+    counts = {r[0]: r[1] for r in sizes.groupBy(source).agg(F.sum("rows")).collect()}
+    return numbered.select(*docs.columns, name), counts
+
+
+def mix(docs: DataFrame, weights: dict[str, float] | None = None, block: int | None = None) -> DataFrame:
     """Schedule ``docs`` by their column ``source`` and add ``mix``: the
-    slot, the place within its block, and the pass over its source.
+    slot, the place within it, and the pass over its source.
 
     The mixture is as long as it takes every document to appear.  Sources
     that fall short of their share by then start again from their first.  A
-    missing source counts as the empty one.
-    ``weights`` needs a positive value for every source.
+    missing source counts as the empty one.  ``weights`` needs a positive
+    value for every source.
+
+    A slot holds a block of one source, and behind it now and then a
+    document of a source too small for a block of its own.  ``block`` sets
+    the documents in a block; the driver plans the slots one by one.  An
+    input column called ``mix`` stays under a free variant of that name.
     """
-    keys = row_keys(docs)
-    source, number, plan, turn, slot = (
-        free_name(docs, n) for n in ("mix_source", "mix_number", "mix_plan", "mix_turn", "mix_slot")
+    spark, docs = docs.sparkSession, make_room(docs, "mix")
+    source, number, plan, turn, slot, copy = (
+        free_name(docs, f"mix_{n}") for n in ("source", "number", "plan", "turn", "slot", "copy")
     )
-    keyed = docs.withColumns({source: F.coalesce(F.col("source").cast("string"), F.lit("")), **keys})
-    counts = {r[0]: r[1] for r in keyed.groupBy(source).count().collect()}
+    named = docs.withColumn(source, F.coalesce(F.col("source").cast("string"), F.lit("")))
+    numbered, counts = number_by_source(named, source, number)
     if not counts:
-        return docs.withColumn("mix", F.lit(None).cast("struct<slot: long, place: int, pass: int>"))
-    wanted = source_weights(counts, weights)
-    names = sorted(counts, key=str.encode)
-    shares = whole_shares([wanted[s] for s in names])
-    blocks = [-(-counts[s] // block) for s in names]
-    starts, ends = plan_slots(blocks, shares)
-    planned, first, first_turn = {}, 0, 0
-    for s, once, end in zip(names, blocks, ends):
-        taken = counts[s] if end == once else end * block
-        planned[s] = {"first": first, "documents": counts[s], "taken": taken, "first_turn": first_turn}
-        first, first_turn = first + counts[s], first_turn + end
-    kind = "map<string, struct<first: long, documents: long, taken: long, first_turn: long>>"
-    plans = docs.sparkSession.range(1).select(F.explode(F.from_json(F.lit(json.dumps(planned)), kind)).alias(source, plan))
-    slots = write_slots(docs.sparkSession, shares, starts, ends).toDF(turn, slot)
-
-    numbered = number_rows(keyed, [source, *keys], number).join(plans, source)
+        return docs.withColumn("mix", F.lit(None).cast("struct<slot: long, place: long, pass: int>"))
+    planned, size = plan_sources(counts, source_weights(counts, weights), block)
+
+    def table(content: object, kind: str) -> DataFrame:
+        return spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps(content)), kind)))
+
+    # One row per source, and one per block: about BLOCKS of them.
+    fields = "documents: long, end: long, taken: long, place: long, slot_rows: long, slots: long"
+    rows = {s: {**p, "slots": len(p["slots"])} for s, p in planned.items()}
+    plans = table(rows, f"map<string, struct<{fields}>>").toDF(source, plan)
+    blocks = table({s: p["slots"] for s, p in planned.items()}, "map<string, array<long>>").toDF(source, slot)
+    blocks = blocks.select(source, F.posexplode(slot).alias(turn, slot))
+
     p = F.col(plan)
-    own = F.col(number) - p["first"]
-    passes = F.sequence(F.lit(0).cast("long"), F.floor((p["taken"] - 1 - own) / p["documents"]))
-    repeated = numbered.withColumn("mix", F.explode(passes))
-    at = own + F.col("mix") * p["documents"]
-    placed = repeated.withColumns({turn: p["first_turn"] + F.floor(at / block), number: at}).join(slots, turn)
-    return placed.withColumn(
-        "mix",
-        F.struct(F.col(slot).alias("slot"), (F.col(number) % block).cast("int").alias("place"), F.col("mix").cast("int").alias("pass")),
-    ).select(*docs.columns, "mix")
+    passes = F.sequence(F.lit(0).cast("long"), F.floor((p["taken"] - 1 - F.col(number)) / p["documents"]))
+    repeated = numbered.join(F.broadcast(plans), source).withColumn(copy, F.explode(passes))
+    at = F.col(number) + F.col(copy) * p["documents"]
+    placed = repeated.withColumns({turn: F.floor(at / size).cast("int"), number: at}).join(F.broadcast(blocks), [source, turn], "left")
+    spread = F.floor((F.col(number) + 0.5) * p["end"] / p["taken"])
+    return placed.select(
+        *docs.columns,
+        F.struct(
+            F.when(p["slots"] > 0, F.col(slot)).otherwise(spread).alias("slot"),
+            (p["place"] + F.col(number) % p["slot_rows"]).alias("place"),
+            F.col(copy).cast("int").alias("pass"),
+        ).alias("mix"),
+    )
 
 
 def mixture_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:

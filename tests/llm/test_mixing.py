@@ -18,16 +18,37 @@ def test_every_prefix_is_within_a_block(seed):
         assert all(abs(n * total - share * t) < total for n, share in zip(count, shares))
 
 
-def test_periods_continue_the_schedule(spark):
+def test_plan_follows_the_schedule():
     shares = M.whole_shares([0.9, 0.1, 1e-5])
-    starts, ends = M.plan_slots([9000, 40, 1], shares)
-    rows = M.write_slots(spark, shares, starts, ends).orderBy("slot").collect()
-    assert [r.slot for r in rows] == list(range(sum(ends)))
-    taken, first = [0, 0, 0], [0, ends[0], ends[0] + ends[1]]
-    for r, s in zip(rows, M.deal(shares, taken)):
-        assert r.turn == first[s] + taken[s]
-        taken[s] += 1
-    assert taken == ends and ends[2] == 1
+    slots = M.plan_slots([9000, 40, 1], shares)
+    assert sorted(itertools.chain(*slots)) == list(range(sum(map(len, slots))))
+    order = {slot: s for s, own in enumerate(slots) for slot in own}
+    assert [order[i] for i in range(len(order))] == list(itertools.islice(M.deal(shares, [0, 0, 0]), len(order)))
+    assert len(slots[0]) >= 9000 and len(slots[1]) >= 40 and len(slots[2]) == 1
+
+
+def test_plan_is_short_at_any_size():
+    for scale in (1, 10**4, 10**8):
+        counts = {"web": 700 * scale, "books": 40 * scale, "code": 3 * scale, "": 1}
+        weights = M.source_weights(counts, None)
+        plans, size = M.plan_sources(counts, weights, None)
+        slots = sorted(itertools.chain(*(p["slots"] for p in plans.values())))
+        assert slots == list(range(len(slots))) and len(slots) <= 2 * M.BLOCKS
+        taken, total = {s: p["taken"] for s, p in plans.items()}, sum(p["taken"] for p in plans.values())
+        assert all(taken[s] >= n for s, n in counts.items())
+        # Every source ends within a block of its share.
+        assert all(abs(taken[s] - weights[s] * total / sum(weights.values())) <= size + 2 for s in counts)
+
+
+def test_small_sources_are_spread(spark):
+    rows = [(i, "t", "big", 5) for i in range(3000)] + [(i, "t", s, 6) for s in ("tiny", None) for i in range(7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, mix int")
+    out = M.mix(docs, {"big": 1.0, "tiny": 0.002, "": 0.001}, block=100).collect()
+    assert {(r.doc_id, r.source, r.mix_1) for r in out} == {(r[0], r[2], r[3]) for r in rows}
+    places = [(r.mix.slot, r.mix.place) for r in out]
+    assert len(places) == len(set(places)) and {s for s, _ in places} == set(range(30))
+    tiny = sorted(r.mix.slot for r in out if r.source == "tiny")
+    assert len(tiny) == 7 and all(b - a in (4, 5) for a, b in zip(tiny, tiny[1:]))
 
 
 def test_mixture_is_whole_and_balanced(spark):
