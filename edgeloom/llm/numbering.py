@@ -1,4 +1,4 @@
-"""Gapless row numbers and running totals over tables of any size.
+"""Running totals over tables of any size.
 
 A plain window over the whole table would sort it in one task.  Here the
 rows are range-partitioned, each partition is summed, and only those sums,
@@ -27,24 +27,3 @@ def running_total(rows: DataFrame, order: list[str], weight: str, name: str) ->
     within = Window.partitionBy("part_number").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     total = F.col("earlier_parts") + F.coalesce(F.sum(weight).over(within), F.lit(0))
     return parts.join(before, "part_number").withColumn(name, total).drop("part_number", "earlier_parts")
-
-
-def first_numbers(rows: DataFrame, order: list[str], name: str) -> DataFrame:
-    """For every distinct value of the columns ``order``, the number from 0
-    of the first row that has it, when rows are sorted by them."""
-    counts = rows.groupBy(*order).agg(F.count("*").alias("copies"))
-    return running_total(counts, order, "copies", name).drop("copies")
-
-
-def take_numbers(rows: DataFrame, first: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Add ``name`` to ``rows`` from the first numbers of their ``keys``,
-    which must not be null.  Rows with equal keys take consecutive numbers
-    in no particular order."""
-    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(keys[0]))
-    return rows.join(first, keys).withColumn(name, F.col(name) + copy - 1).select(*rows.columns, name)
-
-
-def number_rows(rows: DataFrame, order: list[str], name: str) -> DataFrame:
-    """Add ``name``: each row's number from 0 in ``order``, as in
-    :func:`take_numbers`."""
-    return take_numbers(rows, first_numbers(rows, order, name), order, name)

@@ -9,12 +9,14 @@ any of the columns can skip most shards by their minimum and maximum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import itertools
+import json
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from edgeloom.llm.frames import free_name, read_documents, row_keys
-from edgeloom.llm.numbering import first_numbers, running_total, take_numbers
-from edgeloom.operators.joins import join_grouped
+from edgeloom.llm.frames import free_name, make_room, read_documents
+from edgeloom.llm.numbering import running_total
 from edgeloom.sources.workspace import cut_lineage
 
 SHARDS = 8
@@ -58,46 +60,82 @@ def curve_order(dimensions: int, bits: int = BITS) -> list[int]:
     ]
 
 
-def rank_cell(docs: DataFrame, column: str, name: str) -> DataFrame:
-    """Add ``name``: which of 2**BITS equal parts of the documents a row's
-    value of ``column`` falls in.  Nulls come first."""
-    value = free_name(docs, "value")
-    keyed = docs.withColumn(value, F.struct(F.col(column).isNotNull().alias("given"), F.col(column).alias("value")))
-    counts = keyed.groupBy(value).agg(F.count("*").alias("rows"))
-    ranked = cut_lineage(running_total(counts, [value], "rows", "before"), "sharding")
+def cell_limits(rows: DataFrame, column: str) -> list[Row]:
+    """The lowest value of each of 2**BITS equal parts of the ``rows``, by
+    rank in ``column``.  Nulls come first.
+
+    A frequent value lies whole in the part of its middle row, so a part
+    can be empty.
+    """
+    value = F.struct(F.col(column).isNotNull().alias("given"), F.col(column).alias("value")).alias("key")
+    counts = rows.groupBy(value).agg(F.count("*").alias("rows"))
+    ranked = cut_lineage(running_total(counts, ["key"], "rows", "before"), "sharding")
     total = ranked.agg(F.sum("rows")).first()[0] or 1
-    # The middle of a value's run decides, so a frequent value keeps its place.
     cell = F.floor((F.col("before") + F.col("rows") / 2) * (1 << BITS) / total).cast("int")
-    return join_grouped(keyed, ranked.select(value, cell.alias(name)), value).drop(value)
+    lowest = ranked.groupBy("key.given", cell.alias("cell")).agg(F.min("key.value").alias("lowest"))
+    return lowest.orderBy("given", "cell").collect()
+
+
+def cell_of(value: Column, limits: list[Row]) -> Column:
+    """The part that ``value`` falls in."""
+    cell = F.lit(0)
+    for limit in limits:
+        inside = value >= F.lit(limit.lowest) if limit.given else value.isNull()
+        cell = F.when(inside, limit.cell).otherwise(cell)
+    return cell
+
+
+def numbers(values: list[int]) -> Column:
+    """A constant array of whole numbers."""
+    return F.from_json(F.lit(json.dumps(values)), "array<long>")
 
 
 def shard(docs: DataFrame, dimensions: list[str], shards: int = SHARDS) -> DataFrame:
     """Add ``shard``, and ``slot``, the row's place in it from 0.
 
     Shards differ by at most one row.  Within a cell of the curve, rows are
-    ordered by their text's hash, so copies lie side by side.
+    ordered by a hash.  The result comes in this order, so files written from
+    it hold runs of the curve.  Input columns called ``shard`` or ``slot``
+    stay under free variants of these names.
+
+    All limits are worked out on narrow rows.  Whole rows move once, to the
+    part of the order that their cell and hash point to.  There are as many
+    parts as the session has shuffle partitions.
     """
-    keys = row_keys(docs, *dimensions)
-    number = free_name(docs, "row_number")
-    # The curve is worked out on narrow rows; whole rows move once.
+    docs = make_room(docs, "shard", "slot")
     names = [f"dimension_{i}" for i in range(len(dimensions))]
-    placed = cut_lineage(
-        docs.select(
-            *(F.col(c).alias(n) for c, n in zip(dimensions, names)),
-            F.coalesce(F.xxhash64("text"), F.lit(0)).alias("copy"),
-            *(k.alias(n) for n, k in keys.items()),
-        ),
-        "sharding",
-    )
-    cell = F.lit(0)
-    for i, name in enumerate(names):
-        placed = rank_cell(placed, name, f"cell_{i}")
-        cell = cell * (1 << BITS) + F.col(f"cell_{i}")
-    curve = F.array(*map(F.lit, curve_order(len(dimensions))))
-    placed = cut_lineage(placed.select(F.get(curve, cell).alias("place"), "copy", *keys), "sharding")
-    first = first_numbers(placed, ["place", "copy", *keys], number).drop("place", "copy")
-    numbered = take_numbers(docs.withColumns(keys), first, list(keys), number)
-    rows = docs.count()
+    hashed = F.xxhash64("doc_id", "text", *dimensions)
+    narrow = cut_lineage(docs.select(*(F.col(c).alias(n) for c, n in zip(dimensions, names)), hashed.alias("hash")), "sharding")
+    limits = [cell_limits(narrow, n) for n in names]
+    curve = numbers(curve_order(len(dimensions)))
+
+    def place(columns: list[str]) -> Column:
+        cell = F.lit(0)
+        for column, found in zip(columns, limits):
+            cell = cell * (1 << BITS) + cell_of(F.col(column), found)
+        return F.get(curve, cell).cast("int")
+
+    placed = cut_lineage(narrow.select(place(names).alias("place"), "hash"), "sharding")
+    # One entry per cell of the curve, then one per part.
+    held = {r.place: r["count"] for r in placed.groupBy("place").count().collect()}
+    sizes = [held.get(i, 0) for i in range(1 << BITS * len(dimensions))]
+    rows, parts = sum(sizes), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    before = numbers([0, *itertools.accumulate(sizes)])
+
+    def part(place: Column, hashed: Column) -> Column:
+        """Where the row stands if the hashes in its cell are evenly spread."""
+        share = F.shiftrightunsigned(hashed, 11) / float(1 << 53)
+        rank = F.get(before, place) + share * F.get(numbers(sizes), place)
+        return F.least(F.floor(rank * parts / max(1, rows)), F.lit(parts - 1)).cast("int")
+
+    counted = {r.part: r["count"] for r in placed.groupBy(part(F.col("place"), F.col("hash")).alias("part")).count().collect()}
+    starts = numbers([0, *itertools.accumulate(counted.get(i, 0) for i in range(parts))])
+
+    place_name, hash_name, part_name, number = (free_name(docs, n) for n in ("curve_place", "row_hash", "curve_part", "row_number"))
+    keyed = docs.withColumns({place_name: place(dimensions), hash_name: hashed})
+    keyed = keyed.withColumn(part_name, part(F.col(place_name), F.col(hash_name))).repartitionById(parts, part_name)
+    inside = Window.partitionBy(part_name).orderBy(place_name, F.shiftrightunsigned(hash_name, 1), hash_name)
+    numbered = keyed.withColumn(number, F.get(starts, F.col(part_name)) + F.row_number().over(inside) - 1)
     cut = F.floor(F.col(number) * shards / max(1, rows))
     return numbered.select(
         *docs.columns,
@@ -133,13 +171,8 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clustered(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """``docs`` with their shard and slot, laid out in that order, so files
-    written from the result hold runs of the curve."""
+    """``docs`` with their shard and slot, clustered by source, language and
+    size, and laid out in that order."""
     size = free_name(docs, "size")
     sized = docs.withColumn(size, F.coalesce(F.octet_length("text"), F.lit(0)))
-    return (
-        shard(sized, ["source", "lang", size], shards)
-        .drop(size)
-        .repartitionByRange("shard", "slot")
-        .sortWithinPartitions("shard", "slot")
-    )
+    return shard(sized, ["source", "lang", size], shards).drop(size)

@@ -4,7 +4,7 @@ import random
 import pytest
 
 from edgeloom.llm import mixing as M
-from edgeloom.llm.numbering import number_rows, running_total
+from edgeloom.llm.numbering import running_total
 
 
 @pytest.mark.parametrize("seed", range(5))
@@ -79,12 +79,19 @@ def test_weights_must_cover_all_sources(spark):
     assert M.mix(docs.limit(0)).count() == 0
 
 
-def test_numbers_are_gapless(spark):
+def test_running_totals(spark):
     rnd = random.Random(3)
-    rows = [(rnd.randrange(20), rnd.randrange(4)) for _ in range(500)]
-    df = spark.createDataFrame(rows, "a int, b int")
-    got = sorted((r.n, r.a, r.b) for r in number_rows(df, ["a", "b"], "n").collect())
-    assert [(a, b) for _, a, b in got] == sorted(rows) and [n for n, _, _ in got] == list(range(500))
-    totals = running_total(df.distinct(), ["a", "b"], "b", "t").collect()
-    ordered = sorted(set(rows))
+    ordered = sorted({(rnd.randrange(20), rnd.randrange(4)) for _ in range(500)})
+    totals = running_total(spark.createDataFrame(ordered, "a int, b int"), ["a", "b"], "b", "t").collect()
     assert {(r.a, r.b): r.t for r in totals} == {k: sum(b for _, b in ordered[:i]) for i, k in enumerate(ordered)}
+
+
+def test_numbers_are_gapless_in_each_source(spark):
+    rows = [(i % 90 or None, str(i % 7), "big" if i % 9 else "small") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    numbered, counts = M.number_by_source(docs, "source", "n")
+    found = {s: [] for s in counts}
+    for r in numbered.collect():
+        found[r.source].append(r.n)
+    assert counts == {"big": 444, "small": 56}
+    assert all(sorted(n) == list(range(counts[s])) for s, n in found.items())

@@ -47,3 +47,20 @@ def test_shards_cover_few_values(spark):
     ranges = S.shard(docs, ["source", "lang"], 16).groupBy("shard").agg({"source": "max", "lang": "max"})
     sources = S.shard(docs, ["source", "lang"], 16).select("shard", "source").distinct().count()
     assert ranges.count() == 16 and sources <= 16 * 6
+
+
+def test_names_in_use_and_order_of_files(spark, tmp_path):
+    rows = [(i, str(i % 50), f"s{i % 5}", "l", 7) for i in range(700)]
+    out = S.clustered(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, shard int"))
+    assert out.columns == ["doc_id", "text", "source", "lang", "shard_1", "shard", "slot"]
+    out.write.parquet(f"{tmp_path}/out")
+    files = sorted((tmp_path / "out").glob("*.parquet"))
+    read = [r for f in files for r in spark.read.parquet(str(f)).collect()]
+    check_shards(read, 700)
+    assert {r.shard_1 for r in read} == {7} and [(r.shard, r.slot) for r in read] == sorted((r.shard, r.slot) for r in read)
+
+
+def test_whole_rows_move_once(spark, data_root):
+    docs = S.read_documents(spark, f"{data_root}/sf0.001")
+    plan = S.clustered(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
