@@ -19,7 +19,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.frames import free_name, read_documents, text_column
+from edgeloom.llm.frames import free_name, make_room, read_documents, text_column
 from edgeloom.sources.workspace import cut_lineage
 
 WINDOW_WORDS = 10
@@ -193,17 +193,23 @@ def find_contamination(
     """Add ``name`` to ``docs``: the word count, the matching word spans
     and the ids of the items they come from, sorted as text.
 
-    A text that is null or has no words has no spans.
+    A text that is null or has no words has no spans.  An input column called
+    ``name`` stays under a free variant of it.
     """
+    docs = make_room(docs, name)
     spark = docs.sparkSession
     kind = "struct<n_words: long, spans: array<array<int>>, items: array<string>>"
     found = F.lit(None).cast(kind)
     docs = docs.withColumn(name, found)
     for block in item_blocks(items, block_bytes):
-        shared = spark.sparkContext.broadcast(block)
+        shared = spark.sparkContext.broadcast({"items": block})
 
         def search(texts, earlier, shared=shared):
-            automaton = ItemAutomaton(shared.value)
+            # A worker keeps a broadcast value, and so its automaton.
+            held = shared.value
+            if "automaton" not in held:
+                held["automaton"] = ItemAutomaton(held["items"])
+            automaton = held["automaton"]
             for text, before in zip(texts, earlier):
                 words = words_of(text)
                 spans, owners = (before["spans"], set(before["items"])) if before else ([], set())

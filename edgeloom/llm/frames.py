@@ -77,13 +77,16 @@ def map_rows(
 
 
 def map_groups(
-    df: DataFrame, keys: list[str], weight: str, most: int, function: Callable[[list[list]], Iterable[list]], schema: str
+    df: DataFrame, keys: list[str], weight: str, most: int, function: Callable[[list[list]], Iterable[list]], schema: str,
+    order: list[str] | None = None, place: Column | None = None,
 ) -> DataFrame:
     """Run ``function`` over whole groups of rows with equal ``keys``.
 
     Every group must fit in memory.  Groups are put together until their
     ``weight`` reaches ``most``; the function gets the columns as lists,
-    sorted by the keys.
+    sorted by the keys and then by ``order``.  ``place``, a share from 0 to
+    below 1 that grows with the keys, spreads the groups by ranges instead of
+    by a hash, so the result is in order too.
     """
     arrow = to_arrow_schema(StructType.fromDDL(schema))
     names = df.columns
@@ -106,7 +109,12 @@ def map_groups(
         if rows:
             yield finish(rows)
 
-    return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
+    if place is None:
+        dealt = df.repartition(*keys)
+    else:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = df.repartitionById(parts, F.floor(place * parts).cast("int"))
+    return dealt.sortWithinPartitions(*keys, *(order or [])).mapInArrow(run, schema)
 
 
 def text_column(function: Callable[..., Iterable], kind: str) -> Callable[..., Column]:

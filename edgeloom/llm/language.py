@@ -22,7 +22,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.frames import free_name, held_out, map_rows, read_documents, text_column
+from edgeloom.llm.frames import free_name, held_out, make_room, map_rows, read_documents, text_column
 
 if TYPE_CHECKING:
     import numpy as np
@@ -198,7 +198,8 @@ def learn_filters(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) ->
 
 
 def identified(docs: DataFrame, filters: LanguageFilters, name: str = "language") -> DataFrame:
-    """Add a column ``name`` of (lang, score) to ``docs``."""
+    """Add a column ``name`` of (lang, score) to ``docs``.  An input column
+    with this name stays under a free variant of it."""
     # Broadcasts are unpickled by name, so only plain values travel in them.
     shared = docs.sparkSession.sparkContext.broadcast((filters.languages, filters.masks, filters.letters))
 
@@ -208,7 +209,7 @@ def identified(docs: DataFrame, filters: LanguageFilters, name: str = "language"
             lang, score = local.identify(text)
             yield {"lang": lang, "score": score}
 
-    return docs.withColumn(name, text_column(work, "struct<lang: string, score: double>")("text"))
+    return make_room(docs, name).withColumn(name, text_column(work, "struct<lang: string, score: double>")("text"))
 
 
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

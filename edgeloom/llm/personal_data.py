@@ -17,7 +17,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.frames import read_documents, text_column
+from edgeloom.llm.frames import make_room, read_documents, text_column
 
 # Kinds in the order that spans with one start are listed in.  The first
 # four are always reported once confirmed.
@@ -150,11 +150,14 @@ def find_spans(text: str | None) -> list[dict]:
 
 
 def personal_data(docs: DataFrame, name: str = "spans") -> DataFrame:
-    """Add ``name``: the personal data in each row's ``text``."""
+    """Add ``name``: the personal data in each row's ``text``.
+
+    An input column called ``name`` stays under a free variant of it.
+    """
     find = text_column(
         lambda texts: map(find_spans, texts), "array<struct<kind: string, start: int, end: int, score: double>>"
     )
-    return docs.withColumn(name, find("text"))
+    return make_room(docs, name).withColumn(name, find("text"))
 
 
 def _joined(spans: Column) -> Column:

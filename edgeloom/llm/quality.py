@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.frames import map_rows, read_documents, text_column
+from edgeloom.llm.frames import make_room, map_rows, read_documents, text_column
 
 # Documents the rules' order is estimated on; the verdicts don't depend on it.
 SAMPLE_DOCUMENTS = 500
@@ -85,7 +85,7 @@ RULES: dict[str, Callable[[TextFacts], bool]] = {
 
 def measure_rules(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> dict[str, tuple[float, float]]:
     """Seconds spent on each rule and the share of texts it rejects, over
-    ``sample`` documents.  Each rule starts from the bare text."""
+    ``sample`` documents drawn by hash.  Each rule starts from the bare text."""
     def work(columns):
         from time import perf_counter
 
@@ -97,7 +97,7 @@ def measure_rules(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> dict[str,
                 seconds[name] += perf_counter() - start
         return list(RULES), list(seconds.values()), list(rejected.values()), [len(columns[0])] * len(RULES)
 
-    few = docs.select("text").limit(sample)
+    few = docs.orderBy(F.xxhash64("doc_id", "text")).select("text").limit(sample)
     found = map_rows(few, work, "rule string, seconds double, rejected long, texts long").groupBy("rule").sum()
     return {r[0]: (r[1], r[2] / max(1, r[3])) for r in found.collect()}
 
@@ -113,7 +113,10 @@ def rule_order(measured: dict[str, tuple[float, float]]) -> list[str]:
 
 def judged(docs: DataFrame, order: list[str] | None = None, name: str = "quality") -> DataFrame:
     """Add ``name`` to ``docs``: whether the text passes every rule, and the
-    counts that the base rules use.  Null is judged as an empty text."""
+    counts that the base rules use.  Null is judged as an empty text.
+
+    An input column called ``name`` stays under a free variant of it.
+    """
     order = order or rule_order(measure_rules(docs))
 
     def work(texts):
@@ -129,7 +132,18 @@ def judged(docs: DataFrame, order: list[str] | None = None, name: str = "quality
             }
 
     counts = "n_words: long, word_chars: long, n_symbols: long, n_dup_lines: long, n_repeat_words: long"
-    return docs.withColumn(name, text_column(work, f"struct<kept: boolean, {counts}>")("text"))
+    return make_room(docs, name).withColumn(name, text_column(work, f"struct<kept: boolean, {counts}>")("text"))
+
+
+def keep_good(docs: DataFrame, order: list[str] | None = None) -> DataFrame:
+    """The documents whose text passes every rule.
+
+    A text is left at the first rule it fails, and what later rules would
+    count is never worked out.
+    """
+    order = order or rule_order(measure_rules(docs))
+    good = text_column(lambda texts: (not any(RULES[r](f) for r in order) for f in map(TextFacts, texts)), "boolean")
+    return docs.where(good("text"))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

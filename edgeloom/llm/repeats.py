@@ -24,7 +24,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.frames import free_name, map_groups, map_rows, read_documents, row_keys, text_column
+from edgeloom.llm.frames import free_name, make_room, map_groups, map_rows, read_documents, row_keys, text_column
 from edgeloom.operators.joins import join_grouped
 from edgeloom.sources.workspace import cut_lineage
 
@@ -309,8 +309,10 @@ def remove_repeats(docs: DataFrame, name: str = "kept") -> DataFrame:
     text's remaining bytes, which may start or end inside a character.
 
     A null text has no bytes.  Whole copies of a text of ``MIN_BYTES`` or
-    more lose everything.
+    more lose everything.  An input column called ``name`` stays under a free
+    variant of it.
     """
+    docs = make_room(docs, name)
     keys = row_keys(docs)
     a, b = keys
     runs = free_name(docs, "repeat_runs")

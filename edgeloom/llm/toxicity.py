@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.frames import held_out, map_rows, read_documents, text_column
+from edgeloom.llm.frames import held_out, make_room, map_rows, read_documents, text_column
 from edgeloom.sources.workspace import cut_lineage
 
 # Labelled documents the model learns from, and stems it keeps at most.
@@ -222,7 +222,8 @@ def learn(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOC
 
 def scored(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
     """Add ``name``: how likely each row's ``text`` is toxic, from 0 to 1.
-    Null is scored as an empty text."""
+    Null is scored as an empty text.  An input column called ``name`` stays
+    under a free variant of it."""
     # Broadcasts are unpickled by name, so only plain values travel in them.
     shared = docs.sparkSession.sparkContext.broadcast(
         (model.weights, model.location, model.scale, model.intercept, model.slope)
@@ -232,7 +233,7 @@ def scored(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> Dat
         local = ToxicityModel(*shared.value)
         return map(local.score, texts)
 
-    return docs.withColumn(name, text_column(work, "double")("text"))
+    return make_room(docs, name).withColumn(name, text_column(work, "double")("text"))
 
 
 def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:

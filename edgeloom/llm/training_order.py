@@ -11,13 +11,14 @@ of a shard have the same size, so a reader can go on from any slot.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgeloom.llm.frames import map_groups, map_rows, read_documents, text_column
+from edgeloom.llm.frames import map_groups, map_rows, read_documents
 from edgeloom.llm.numbering import running_total
 from edgeloom.sources.workspace import cut_lineage
 
@@ -27,9 +28,13 @@ if TYPE_CHECKING:
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 1024
+# Tokens that are packed together in one task.
+GROUP_TOKENS = 1 << 22
 FEISTEL_ROUNDS = 4
 # How byte-level vocabularies split text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as that pattern knows it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -74,59 +79,95 @@ def token_type(vocabulary: int) -> str:
     return "<u2" if vocabulary < 1 << 16 else "<u4"
 
 
-def packed_sequences(docs: DataFrame, ranks: bytes, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The documents' tokens in sequences of ``tokens``: (part, number, data).
+def encode(own: tiktoken.Encoding, text: str) -> list[int]:
+    """The text's tokens.
 
-    A document end follows each text.  Texts run on from one sequence into
-    the next; the last of a batch is filled up with document ends.  Null and
-    empty texts have no tokens.
+    Very long white space goes to the tokenizer as the one piece that its
+    pattern would make of it, since the pattern runs out of stack on it.
     """
+    tokens, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        # The last space belongs to what follows.
+        end = run.end() - (run.end() < len(text))
+        tokens += own.encode_ordinary(text[at : run.start()])
+        tokens += own._encode_single_piece(text[run.start() : end])
+        at = end
+    return tokens + own.encode_ordinary(text[at:])
+
+
+def tokenised(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """The tokens of every text that has any, with a document end behind
+    them: (hash, size, data).  The hash of id and text orders them."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    # A batch goes by its first row's number, the same in every run.
-    rows = docs.select(F.monotonically_increasing_id(), "text")
 
-    def pack(columns):
+    def work(columns):
         import numpy as np
 
         own = encoding(shared.value)
-        end, parts = own.n_vocab, []
-        ids, texts = columns
-        for text in texts:
-            if text:
-                parts += [np.array(own.encode_ordinary(text), token_type(end)), np.array([end], token_type(end))]
-        if not parts:
-            return [], [], []
-        stream = np.concatenate(parts)
-        count = -(-len(stream) // tokens)
-        stream = np.concatenate((stream, np.full(count * tokens - len(stream), end, token_type(end))))
-        return ids[:1] * count, range(count), [s.tobytes() for s in stream.reshape(count, tokens)]
+        kind = token_type(own.n_vocab)
+        found = [(h, np.array([*encode(own, text), own.n_vocab], kind)) for h, text in zip(*columns)]
+        return [h for h, _ in found], [len(t) for _, t in found], [t.tobytes() for _, t in found]
+
+    # The id may be missing from the columns.
+    keys = [c for c in ("doc_id", "text") if c in docs.columns]
+    return map_rows(docs.where("text != ''").select(F.xxhash64(*keys), "text"), work, "hash long, size long, data binary")
+
+
+def packed_sequences(documents: DataFrame, end: int, key: int, tokens: int, group_tokens: int) -> tuple[DataFrame, int]:
+    """The tokens in sequences of equal length with their slots, and how many
+    sequences there are.
+
+    Hashes deal the documents into groups of about ``group_tokens``, and
+    their order within a group is by hash too.  So neither depends on how the
+    table is partitioned.  Texts run on from one sequence into the next; the
+    last of a group is filled up with document ends.
+    """
+    total = documents.agg(F.sum("size")).first()[0] or 0
+    grouped = documents.withColumn("group", F.pmod("hash", F.lit(max(1, total // group_tokens))))
+    needed = grouped.groupBy("group").agg(F.ceil(F.sum("size") / tokens).alias("sequences"))
+    starts = cut_lineage(running_total(needed, ["group"], "sequences", "first"), "sequences")
+    size = starts.agg(F.sum("sequences")).first()[0] or 0
+    kind = token_type(end)
+
+    def pack(columns):
+        import itertools
+
+        import numpy as np
+
+        slots, data = [], []
+        for first, rows in itertools.groupby(zip(*columns), key=lambda row: row[-1]):
+            stream = np.frombuffer(b"".join(row[2] for row in rows), kind)
+            count = -(-len(stream) // tokens)
+            stream = np.concatenate((stream, np.full(count * tokens - len(stream), end, kind)))
+            slots += permute(np.arange(first, first + count), size, key).tolist()
+            data += [s.tobytes() for s in stream.reshape(count, tokens)]
+        return slots, data
 
-    return map_rows(rows, pack, "part long, number long, data binary")
+    started = grouped.join(starts.select("group", "first"), "group").select("hash", "size", "data", "group", "first")
+    return map_groups(started, ["group"], "size", group_tokens, pack, "slot long, data binary", order=["hash", "data"]), size
 
 
 def training_shards(
-    docs: DataFrame, ranks: bytes, key: int = 1, tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES
+    docs: DataFrame, ranks: bytes, key: int = 1, tokens: int = SEQUENCE_TOKENS, shard_sequences: int = SHARD_SEQUENCES,
+    group_tokens: int = GROUP_TOKENS,
 ) -> DataFrame:
     """``docs`` as shards: (shard, first_slot, sequences, stride, data).
 
     ``data`` holds the shard's sequences in slot order, ``stride`` bytes
-    each.
+    each.  The same documents and key always give the same shards.
     """
-    # Written down once, so every later step sees the same sequences.
-    packed = cut_lineage(packed_sequences(docs, ranks, tokens), "tokens")
-    parts = running_total(packed.groupBy("part").agg(F.count("*").alias("n")), ["part"], "n", "first")
-    size = packed.count()
-    slot = text_column(lambda values: permute(values, size, key).tolist(), "long")
-    placed = packed.join(parts.select("part", "first"), "part").select(slot(F.col("first") + F.col("number")).alias("slot"), "data")
+    # Written down once, since the groups' sizes are needed first.
+    documents = cut_lineage(tokenised(docs, ranks), "tokens")
+    sequences, size = packed_sequences(documents, encoding(ranks).n_vocab, key, tokens, group_tokens)
 
     def join_up(columns):
         shard, slots, data, _ = columns
-        order = sorted(range(len(slots)), key=slots.__getitem__)
-        return [shard[0]], [slots[order[0]]], [len(slots)], [len(data[0])], [b"".join(data[i] for i in order)]
+        return [shard[0]], [slots[0]], [len(slots)], [len(data[0])], [b"".join(data)]
 
-    dealt = placed.select(F.floor(F.col("slot") / shard_sequences).alias("shard"), "slot", "data", F.lit(1).alias("one"))
+    dealt = sequences.select(F.floor(F.col("slot") / shard_sequences).alias("shard"), "slot", "data", F.lit(1).alias("one"))
     kind = "shard long, first_slot long, sequences long, stride int, data binary"
-    return map_groups(dealt, ["shard"], "one", 1, join_up, kind)
+    place = F.col("shard") / max(1, -(-size // shard_sequences))
+    return map_groups(dealt, ["shard"], "one", 1, join_up, kind, order=["slot"], place=place)
 
 
 def read_from(shards: DataFrame, slot: int = 0) -> Iterator[bytes]:

@@ -46,3 +46,13 @@ def test_best_value_runs_first():
 
 def test_empty_table(spark):
     assert Q.judged(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_filter_agrees_and_stops_early(spark, data_root, monkeypatch):
+    docs = Q.read_documents(spark, f"{data_root}/odd").select("doc_id", "text")
+    order = Q.rule_order(Q.measure_rules(docs, 200))
+    kept = {r.doc_id for r in Q.judged(docs, order).where("quality.kept").collect()}
+    assert {r.doc_id for r in Q.keep_good(docs, order).collect()} == kept
+    # Short texts never reach the second rule, which would fail.
+    monkeypatch.setattr(Q, "RULES", {"few words": Q.RULES["few words"], "broken": lambda t: 1 / 0})
+    assert Q.keep_good(spark.createDataFrame([(1, "too short")], "doc_id long, text string"), ["few words", "broken"]).count() == 0
