@@ -8,8 +8,8 @@ reach by chance follows an extreme-value law in the text's length (Karlin
 and Altschul, 1990); a document's score says how far its segments together
 exceed what clean text of that length would show.
 
-The model learns from a bounded sample of labelled documents and keeps a
-bounded number of stems, so it can be sent to every worker.
+The model learns from a bounded sample of labelled documents, which bounds
+its stems too, so it can be sent to every worker.
 """
 
 from __future__ import annotations
@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from edgeloom.llm.frames import held_out, make_room, map_rows, read_documents, text_column
 from edgeloom.sources.workspace import cut_lineage
 
-# Labelled documents the model learns from, and stems it keeps at most.
+# Labelled documents the model learns from.
 SAMPLE_DOCUMENTS = 20_000
-MAX_STEMS = 50_000
+# One in so many of them is left out of the counts and sets the scale instead.
+SCALE_PART = 4
 # Pseudo-counts of the prior, as a share of the toxic texts' stems, and how
 # many standard errors a stem's log-odds must be above zero to count.
 PRIOR_SHARE = 1.0
@@ -35,7 +36,7 @@ MIN_Z = 4.0
 # Stems less telling than this are left out: everyday words lean a little
 # towards one class, and long texts have many of them.
 MIN_LOG_ODDS = 1.0
-# A word is judged by its beginnings of these lengths, so inflected forms
+# Words are learned by their beginnings of these lengths, so inflected forms
 # count together.
 STEM_LETTERS = range(4, 8)
 # Texts with fewer words are judged as if they had this many.
@@ -43,8 +44,6 @@ SHORT_WORDS = 100
 # What a stem that says nothing costs a segment.
 GAP = -0.5
 WORDS = re.compile(r"[^\W\d_]+")
-# Longer runs of letters hold several words.
-LONG_WORD = 20
 # Letters of scripts that put no spaces between words: Thai, Lao, Burmese,
 # Khmer, Japanese and Chinese.
 UNSPACED = re.compile(
@@ -53,17 +52,16 @@ UNSPACED = re.compile(
 
 
 def pieces(run: str) -> list[str]:
-    """A run of letters as words.  Where words can begin inside it, there is
-    an overlapping piece for every beginning: two letters in scripts without
-    spaces, and as many as the longest stem in other long runs."""
-    size = 2 if UNSPACED.search(run) else STEM_LETTERS[-1] if len(run) > LONG_WORD else len(run)
+    """A run of letters as words.  In scripts without spaces, every two
+    letters that follow each other are one."""
+    size = 2 if UNSPACED.search(run) else len(run)
     return [run[i : i + size] for i in range(max(1, len(run) - size + 1))]
 
 
 def words_of(text: str | None) -> list[str]:
     lowered = (text or "").lower()
     runs = WORDS.findall(lowered)
-    if UNSPACED.search(lowered) or len(max(runs, key=len, default="")) > LONG_WORD:
+    if UNSPACED.search(lowered):
         return [piece for run in runs for piece in pieces(run)]
     return runs
 
@@ -72,6 +70,13 @@ def stems(word: str) -> set[str]:
     return {word[:n] for n in STEM_LETTERS}
 
 
+def inner_stems(word: str) -> set[str]:
+    """The stems of all words that ``word`` may be made of: itself, and
+    whatever begins after a first part as long as the shortest stem."""
+    shortest = STEM_LETTERS[0]
+    return stems(word).union(*(stems(word[i:]) for i in range(shortest, len(word) - shortest + 1)))
+
+
 def maximal_segments(scores: list[float]) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments (start, end, score), disjoint and in
     order; none can be extended or cut to score higher."""
@@ -112,7 +117,7 @@ class ToxicityModel:
 
     def word_scores(self, words: list[str]) -> list[float]:
         """Each word's strongest stem, or ``GAP`` if none is known."""
-        scores = {word: max(self.weights.get(s, GAP) for s in stems(word)) for word in set(words)}
+        scores = {word: max(self.weights.get(s, GAP) for s in inner_stems(word)) for word in set(words)}
         return [scores[w] for w in words]
 
     def passages(self, text: str | None) -> list[tuple[int, int, float]]:
@@ -162,8 +167,7 @@ def learn_weights(counts: DataFrame) -> dict[str, float]:
     telling = counts.select("stem", odds.alias("odds"), z.alias("z")).where(
         (F.col("z") >= MIN_Z) & (F.col("odds") >= MIN_LOG_ODDS)
     )
-    strongest = telling.orderBy(F.desc("z"), "stem").limit(MAX_STEMS)
-    return {r.stem: r.odds for r in strongest.collect()}
+    return {r.stem: r.odds for r in telling.collect()}
 
 
 def calibrate(weights: dict[str, float], evidence: list[tuple[float, int]]) -> ToxicityModel:
@@ -198,8 +202,9 @@ def learn(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOC
     known = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     known = known.groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic"))
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_documents)
+    part = (F.pmod(F.xxhash64("doc_id", F.lit("scale")), F.lit(SCALE_PART)) == 0).alias("for_scale")
     # The sample has a fixed size, so sending it to the documents is safe.
-    sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text"), "toxicity")
+    sample = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text", part), "toxicity")
 
     def count(columns):
         by_class = Counter(), Counter()
@@ -209,14 +214,15 @@ def learn(docs: DataFrame, labels: DataFrame, sample_documents: int = SAMPLE_DOC
         words = list(by_class[0] | by_class[1])
         return words, [by_class[1][w] for w in words], [by_class[0][w] for w in words]
 
-    counted = map_rows(sample, count, "stem string, toxic long, clean long")
+    counted = map_rows(sample.where("NOT for_scale").select("toxic", "text"), count, "stem string, toxic long, clean long")
     counts = counted.groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     draft = ToxicityModel(learn_weights(cut_lineage(counts, "toxicity")))
 
     def weigh(columns):
         return columns[0], [draft.evidence(t) for t in columns[1]]
 
-    weighed = map_rows(sample, weigh, "toxic int, evidence double").collect()
+    # Texts whose words were counted would look more telling than new ones.
+    weighed = map_rows(sample.where("for_scale").select("toxic", "text"), weigh, "toxic int, evidence double").collect()
     return calibrate(draft.weights, [(r.evidence, r.toxic) for r in weighed])
 
 
