@@ -63,16 +63,13 @@ def split_pieces(packed: Column | str) -> Column:
 def present_pieces(device: Column | str, household: Column | str) -> Column:
     """Pieces when missing values are skipped instead of written ``null``.
 
-    With household ``UNMATCHED`` only the device counts; otherwise each
-    present side is split on ``::`` and a missing side adds nothing.
+    With both sides present they are those of ``device::household``, with
+    one side present its own, and with none there are no pieces (null).
+    With household ``UNMATCHED`` only the device counts.
     """
     d, h = _col(device), _col(household)
-    empty = F.array().cast("array<string>")
-    device_part = F.when(d.isNotNull(), split_pieces(d)).otherwise(empty)
-    household_part = F.when(h.isNotNull(), split_pieces(h)).otherwise(empty)
-    return F.when(h == F.lit(UNMATCHED), split_pieces(d)).otherwise(
-        F.concat(device_part, household_part)
-    )
+    packed = F.when(F.coalesce(d, h).isNotNull(), F.concat_ws(PIECE_SEPARATOR, d, h))
+    return split_pieces(F.when(h == F.lit(UNMATCHED), d).otherwise(packed))
 
 
 def household_shaped(value: Column | str) -> Column:

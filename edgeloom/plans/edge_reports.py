@@ -24,7 +24,6 @@ from edgeloom.operators.edges import (
 )
 from edgeloom.operators.sketches import frequent_items
 from edgeloom.plans.runs import run_edges, run_feed
-from edgeloom.sources.tables import SOR_EDGES, read_table
 
 
 def edge_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,17 +236,3 @@ def edges_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("edges"), F.lit(0)).alias("edges"),
         F.coalesce(F.col("unique_edges"), F.lit(0)).alias("unique_edges"),
     )
-
-
-def run_edge_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per date and type: the run's edges, how many are new to the store,
-    and how many repeat an edge it already holds on some date."""
-    key = EDGE_FILE_COLUMNS + ["type"]
-    stored = read_table(spark, tables_dir, SOR_EDGES).select(*key).distinct().withColumn("_seen", F.lit(True))
-    edges = run_edges(spark, tables_dir)
-    marked = edges.join(stored, key, "left")
-    return marked.groupBy("date", "type").agg(
-        F.count(F.lit(1)).alias("edges"),
-        F.count_if(F.col("_seen").isNull()).alias("new_edges"),
-        F.count_if(F.col("_seen")).alias("repeated_edges"),
-    )

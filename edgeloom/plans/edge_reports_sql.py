@@ -78,9 +78,9 @@ RUN_EDGES_SQL = edges_sql(RUN_FEED_SQL)
 RUN_EDGES_SKIP_MISSING_SQL = f"""
 WITH feed AS ({RUN_FEED_SQL}),
 lists AS (
-  SELECT *, CASE WHEN household_id = 'UNMATCHED' THEN string_split(device_id, '::')
-                 ELSE list_concat(coalesce(string_split(device_id, '::'), []),
-                                  coalesce(string_split(household_id, '::'), [])) END AS l
+  SELECT *, string_split(CASE WHEN household_id = 'UNMATCHED' OR household_id IS NULL THEN device_id
+                              WHEN device_id IS NULL THEN household_id
+                              ELSE device_id || '::' || household_id END, '::') AS l
   FROM feed WHERE individual_id IS NOT NULL
 ),
 pieces AS (SELECT *, unnest(l) AS piece FROM lists WHERE l IS NOT NULL),
@@ -179,14 +179,3 @@ lines AS (SELECT object_key, count(*) AS lines FROM ({RUN_FEED_SQL}) GROUP BY ob
 SELECT l.object_key, l.lines, coalesce(p.edges, 0) AS edges, coalesce(p.unique_edges, 0) AS unique_edges
 FROM lines l LEFT JOIN per_file p USING (object_key)
 """
-
-RUN_EDGE_DELTA_SQL = f"""
-WITH e AS ({RUN_EDGES_SQL}),
-s AS (SELECT DISTINCT NodeXProvider, NodeXIdVal, NodeXIdType, LinkProvider, LinkProviderType,
-             LinkProviderCustomVal, NodeYProvider, NodeYIdVal, NodeYIdType, type, true AS seen FROM sor_edges)
-SELECT date, type, count(*) AS edges, count(*) FILTER (WHERE seen IS NULL) AS new_edges,
-       count(*) FILTER (WHERE seen) AS repeated_edges
-FROM e LEFT JOIN s USING (NodeXProvider, NodeXIdVal, NodeXIdType, LinkProvider, LinkProviderType,
-                          LinkProviderCustomVal, NodeYProvider, NodeYIdVal, NodeYIdType, type)
-GROUP BY date, type
-"""

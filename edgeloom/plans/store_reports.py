@@ -79,16 +79,38 @@ def repeated_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def held_already(new_edges: DataFrame, store: DataFrame) -> DataFrame:
+    """The keys of ``new_edges`` that the ``store`` holds on some date.
+
+    A run is small beside the store.  Its keys meet the store's rows first,
+    and where Spark finds them small enough to broadcast, only the rows that
+    match leave the scan.
+    """
+    wanted = new_edges.select(*EDGE_KEY).distinct()
+    return store.select(*EDGE_KEY).join(wanted, EDGE_KEY, "left_semi").distinct()
+
+
 def novel(new_edges: DataFrame, store: DataFrame) -> DataFrame:
     """New edges whose columns and type the store never held on any date."""
-    return new_edges.join(store.select(*EDGE_KEY).distinct(), EDGE_KEY, "left_anti").select(
-        *EDGE_COLUMNS
-    )
+    return new_edges.join(held_already(new_edges, store), EDGE_KEY, "left_anti").select(*EDGE_COLUMNS)
 
 
 def novel_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The run's edges that are new to the store."""
-    return novel(run_edges(spark, tables_dir), _store(spark, tables_dir))
+    # Written down: used twice, and its size decides how the store is read.
+    return novel(cut_lineage(run_edges(spark, tables_dir), "run-edges"), _store(spark, tables_dir))
+
+
+def run_edge_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date and type: the run's edges, how many are new to the store,
+    and how many repeat an edge it already holds on some date."""
+    edges = cut_lineage(run_edges(spark, tables_dir), "run-edges")
+    stored = held_already(edges, _store(spark, tables_dir)).withColumn("seen", F.lit(True))
+    return edges.join(stored, EDGE_KEY, "left").groupBy("date", "type").agg(
+        F.count(F.lit(1)).alias("edges"),
+        F.count_if(F.col("seen").isNull()).alias("new_edges"),
+        F.count_if(F.col("seen")).alias("repeated_edges"),
+    )
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:

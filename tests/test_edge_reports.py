@@ -20,7 +20,6 @@ CASES = [
     (R.household_sizes, S.HOUSEHOLD_SIZES_SQL),
     (R.opt_out_share_daily, S.OPT_OUT_SHARE_DAILY_SQL),
     (R.edges_by_file, S.EDGES_BY_FILE_SQL),
-    (R.run_edge_delta, S.RUN_EDGE_DELTA_SQL),
 ]
 
 

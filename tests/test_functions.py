@@ -47,7 +47,7 @@ def test_pieces_and_types(spark):
     h = "hY" + "x" * 47
     rows = [
         ("c1", h, "Cookie"), ("c2", "UNMATCHED", "Cookie"), (None, "UNMATCHED", "Cookie"),
-        (None, h, "cookie"), ("a::", None, None), ("c9", "unmatched", "Mobile"),
+        (None, h, "cookie"), ("a::", None, None), ("c9", "unmatched", "Mobile"), ("a:", h, "Mobile"), (None, None, "Mobile"),
     ]
     df = spark.createDataFrame(rows, "d string, h string, t string")
     out = df.select(
@@ -56,7 +56,7 @@ def test_pieces_and_types(spark):
         ids.node_y_type(F.lit(h), "t").alias("hh"),
         ids.node_y_type(F.lit("x"), "t").alias("yt"),
     ).collect()
-    assert [r.p for r in out] == [["c1", h], ["c2"], None, ["null", h], ["a", "", "null"], ["c9", "unmatched"]]
-    assert [r.q for r in out] == [["c1", h], ["c2"], None, [h], ["a", ""], ["c9", "unmatched"]]
+    assert [r.p for r in out] == [["c1", h], ["c2"], None, ["null", h], ["a", "", "null"], ["c9", "unmatched"], ["a", ":" + h], ["null", "null"]]
+    assert [r.q for r in out] == [["c1", h], ["c2"], None, [h], ["a", ""], ["c9", "unmatched"], ["a", ":" + h], None]
     assert {r.hh for r in out} == {"HOUSEH"}
-    assert [r.yt for r in out] == ["COOKIE", "COOKIE", "COOKIE", "DEVICE", "DEVICE", "DEVICE"]
+    assert [r.yt for r in out] == ["COOKIE", "COOKIE", "COOKIE", "DEVICE", "DEVICE", "DEVICE", "DEVICE", "DEVICE"]

@@ -23,6 +23,7 @@ CASES = [
     (P.skip_empty_write, S.SKIP_EMPTY_WRITE_SQL),
     (P.store_retention, S.STORE_RETENTION_SQL),
     (P.individual_first_last_seen, S.INDIVIDUAL_FIRST_LAST_SEEN_SQL),
+    (P.run_edge_delta, S.RUN_EDGE_DELTA_SQL),
     (P.edge_count_cube, S.EDGE_COUNT_CUBE_SQL),
 ]
 
@@ -136,3 +137,11 @@ def test_late_rows_stand_beside_earlier_ones(spark, data_root):
         stored = spark.read.parquet(f"{tables}/sor_edges.parquet")
         expected = stored.where(F.col("date").isin(list(dates))).count()
         assert rows.agg(F.coalesce(F.sum("earlier"), F.lit(0))).first()[0] == expected
+
+
+def test_run_keys_meet_the_store_before_any_exchange(spark, data_root):
+    plan = P.novel_edges(spark, f"{data_root}/sf0.01")._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "Scan parquet" in line and "sor_edges" in line)
+    meet = max(i for i, line in enumerate(lines[:scan]) if "LeftSemi" in line)
+    assert not any("Exchange" in line for line in lines[meet:scan])
