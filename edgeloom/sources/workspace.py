@@ -74,15 +74,16 @@ def remove_intermediate(spark: SparkSession, path: str) -> None:
     _MADE.discard(path)
 
 
-def cut_lineage(df: DataFrame, purpose: str = "lineage") -> DataFrame:
+def cut_lineage(df: DataFrame, purpose: str = "lineage", compression: str = "snappy") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     The result has no lineage to recompute and survives the loss of the
     executors that produced it, unlike cached or locally checkpointed
     blocks; unlike ``checkpoint()`` on an uncached frame it computes the
     data once, and the written files give adaptive execution real sizes.
+    ``zstd`` as ``compression`` saves space where most of the data is binary.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
