@@ -157,7 +157,7 @@ def training_shards(
     each.  The same documents and key always give the same shards.
     """
     # Written down once, since the groups' sizes are needed first.
-    documents = cut_lineage(tokenised(docs, ranks), "tokens")
+    documents = cut_lineage(tokenised(docs, ranks), "tokens", "zstd")
     sequences, size = packed_sequences(documents, encoding(ranks).n_vocab, key, tokens, group_tokens)
 
     def join_up(columns):
