@@ -85,7 +85,7 @@ RULES: dict[str, Callable[[TextFacts], bool]] = {
 
 def measure_rules(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> dict[str, tuple[float, float]]:
     """Seconds spent on each rule and the share of texts it rejects, over
-    ``sample`` documents drawn by hash.  Each rule starts from the bare text."""
+    about ``sample`` documents drawn by hash.  Each rule starts from the bare text."""
     def work(columns):
         from time import perf_counter
 
@@ -97,7 +97,8 @@ def measure_rules(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> dict[str,
                 seconds[name] += perf_counter() - start
         return list(RULES), list(seconds.values()), list(rejected.values()), [len(columns[0])] * len(RULES)
 
-    few = docs.orderBy(F.xxhash64("doc_id", "text")).select("text").limit(sample)
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < (1 << 40) * sample / max(1, docs.count())
+    few = docs.where(drawn).select("text")
     found = map_rows(few, work, "rule string, seconds double, rejected long, texts long").groupBy("rule").sum()
     return {r[0]: (r[1], r[2] / max(1, r[3])) for r in found.collect()}
 
