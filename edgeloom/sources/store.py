@@ -92,6 +92,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def subfolders(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Names of the entries of the folder ``path`` that match ``pattern``."""
+    fs, p = _hadoop_fs(spark, f"{path.rstrip('/')}/{pattern}")
+    return [status.getPath().getName() for status in fs.globStatus(p) or []]
+
+
 # Directory name Spark gives a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
