@@ -4,15 +4,19 @@ On a cluster that setting names storage every executor can reach, which is
 where written tables, store roots and lineage cuts belong.  A run's
 folders are new and named by purpose.  The package removes only
 intermediate tables it wrote itself in the same process, once nothing
-reads them; results stay for the caller's retention policy.  A session
+reads them; results stay for the caller's retention policy.  A job that
+wraps its work in :func:`intermediates_removed` leaves only its results.  A session
 without it (a local or test session) gets a fresh folder of its own, which
 is also registered as its checkpoint directory.
 """
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +50,8 @@ def shared_root(spark: SparkSession) -> str:
 
 # Folders this process made for intermediate tables; only these may be removed.
 _MADE: set[str] = set()
+# Those made in the present thread's innermost :func:`intermediates_removed`.
+_BLOCK: contextvars.ContextVar[list[str] | None] = contextvars.ContextVar("block", default=None)
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
@@ -53,13 +59,15 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/edgeloom/{purpose}-{uuid.uuid4().hex}"
 
 
-def write_intermediate(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+def write_intermediate(df: DataFrame, purpose: str, compression: str = "snappy") -> tuple[DataFrame, str]:
     """Like :func:`cut_lineage`, also returning the folder, which the
     caller may hand to :func:`remove_intermediate` once nothing reads it."""
     spark = df.sparkSession
     path = fresh_dir(spark, purpose)
-    df.write.parquet(path)
     _MADE.add(path)
+    if (block := _BLOCK.get()) is not None:
+        block.append(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path), path
 
 
@@ -83,7 +91,23 @@ def cut_lineage(df: DataFrame, purpose: str = "lineage", compression: str = "sna
     data once, and the written files give adaptive execution real sizes.
     ``zstd`` as ``compression`` saves space where most of the data is binary.
     """
-    spark = df.sparkSession
-    path = fresh_dir(spark, purpose)
-    df.write.parquet(path, compression=compression)
-    return spark.read.schema(df.schema).parquet(path)
+    return write_intermediate(df, purpose, compression)[0]
+
+
+@contextlib.contextmanager
+def intermediates_removed(spark: SparkSession) -> Iterator[list[str]]:
+    """Remove the intermediate tables made inside the block when it ends,
+    also by an error.
+
+    DataFrames built in the block may read them, so write every result
+    before the end.  The block gets the list of the tables' folders; one that
+    is taken off the list stays.
+    """
+    made: list[str] = []
+    outer = _BLOCK.set(made)
+    try:
+        yield made
+    finally:
+        _BLOCK.reset(outer)
+        for path in made:
+            remove_intermediate(spark, path)
