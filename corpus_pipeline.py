@@ -4,7 +4,8 @@
 the step before it kept and the folder with the other tables, and returns
 documents again; only the last adds columns, ``shard`` and ``slot``.
 :func:`run` applies them all, writing every step's result to the shared
-folder so that a lost executor never costs more than one step.
+folder so that a lost executor never costs more than one step.  What a step
+read or wrote on its way is removed once its result is there.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from edgeloom.llm import decontamination, language, mixing, sharding, simhash
 from edgeloom.llm.frames import read_documents
-from edgeloom.sources.workspace import cut_lineage
+from edgeloom.sources.workspace import intermediates_removed, remove_intermediate, write_intermediate
 
 
 def tell_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +56,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = read_documents(spark, sf_dir)
+    docs, before = read_documents(spark, sf_dir), None
     for _, stage in STAGES[:-1]:
-        docs = cut_lineage(stage(spark, docs, sf_dir), "corpus")
+        with intermediates_removed(spark) as made:
+            docs, written = write_intermediate(stage(spark, docs, sf_dir), "corpus")
+            made.remove(written)
+        if before:
+            remove_intermediate(spark, before)
+        before = written
     return STAGES[-1][1](spark, docs, sf_dir)
