@@ -1,6 +1,9 @@
+from pathlib import Path
+
 import corpus_pipeline as P
 from edgeloom.llm import mixing
 from edgeloom.llm.frames import read_documents
+from edgeloom.sources.workspace import shared_root
 
 
 def test_stages_pass_documents_on(spark, data_root, tmp_path):
@@ -26,3 +29,12 @@ def test_mixed_rows_are_written_in_order(spark, tmp_path):
     P.mix_sources(spark, docs, "").write.parquet(f"{tmp_path}/mixed")
     files = sorted((tmp_path / "mixed").glob("*.parquet"))
     assert [r.doc_id for f in files for r in spark.read.parquet(str(f)).collect()] == planned
+
+
+def test_a_run_leaves_no_more_than_its_last_stages_tables(spark, data_root):
+    folder = Path(shared_root(spark)) / "edgeloom"
+    before = set(folder.glob("*"))
+    result = P.run(spark, f"{data_root}/odd")
+    left = sorted(p.name.split("-")[0] for p in set(folder.glob("*")) - before)
+    assert left.count("corpus") == 1 and set(left) == {"corpus", "sharding", "numbering"}
+    assert result.count() > 0
