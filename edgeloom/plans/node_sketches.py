@@ -37,7 +37,7 @@ def daily_sketches(edges: DataFrame) -> DataFrame:
 def save_sketches(edges: DataFrame, folder: str) -> None:
     """Append the sketches of new edges.  A day may have several, such as
     after a late file; a node in more than one still counts once."""
-    daily_sketches(edges).coalesce(1).write.mode("append").parquet(folder)
+    daily_sketches(edges).write.mode("append").parquet(folder)
 
 
 def rolling_nodes(spark: SparkSession, folder: str, days: int = ROLLING_DAYS) -> DataFrame:
