@@ -168,7 +168,7 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and positions of the personal data in every document.
 
     ``base_sha256`` digests the spans of the four certain kinds; ``spans``
-    lists all.
+    lists all, and ``scores`` how sure each of them is.
     """
     found = personal_data(read_documents(spark, tables_dir).select("doc_id", "text")).drop("text")
 
@@ -177,5 +177,9 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     certain = F.filter("spans", lambda s: s["kind"].isin(CERTAIN))
     return found.select(
-        "doc_id", *map(of, CERTAIN), F.sha2(_joined(certain), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans")
+        "doc_id",
+        *map(of, CERTAIN),
+        F.sha2(_joined(certain), 256).alias("base_sha256"),
+        _joined(F.col("spans")).alias("spans"),
+        F.array_join(F.col("spans.score").cast("array<string>"), ",").alias("scores"),
     )
