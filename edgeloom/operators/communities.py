@@ -12,46 +12,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.operators.joins import join_grouped
 from edgeloom.sources.workspace import remove_intermediate, write_intermediate
 
 ROUNDS = 10
 
 
-def _follow(links: DataFrame, node: str, own: str, others: str) -> DataFrame:
-    """``links`` with the column ``own``, the label of ``node``, set to the
-    most common value of ``others`` among the node's links.
+def _follow(links: DataFrame, node: str, other: str, own: DataFrame, others: DataFrame) -> DataFrame:
+    """The most common label in ``others`` among each node's links.
 
-    On a tie the node keeps its label if it can, and else takes the smallest.
-    Votes are counted per label before they meet, so a node with very many
-    links is never gathered in one task.
+    On a tie the node keeps its label in ``own`` if it can, and else takes the
+    smallest.  ``own`` and ``others`` have a node and its ``label``.  Votes are
+    counted per label before they meet, so a node with very many links is
+    never gathered in one task.  ``moved`` tells whether the label is new.
     """
-    votes = links.groupBy(node, own, others).agg(F.count("*").alias("votes"))
-    tied = votes.groupBy(node, "votes").agg(
-        F.max(F.when(F.col(own) == F.col(others), F.col(others))).alias("kept"), F.min(others).alias("smallest")
+    votes = links.join(others.select(other, "label"), other).select(
+        node, "label", F.lit(1).alias("vote"), F.lit(False).alias("own")
     )
-    chosen = tied.groupBy(node).agg(F.max_by(F.coalesce("kept", "smallest"), "votes").alias("chosen"))
-    return join_grouped(links.drop(own), chosen, node).withColumnRenamed("chosen", own)
+    votes = votes.unionByName(own.select(node, "label", F.lit(0).alias("vote"), F.lit(True).alias("own")))
+    counted = votes.groupBy(node, "label").agg(F.sum("vote").alias("votes"), F.max("own").alias("own"))
+    first = F.min(F.struct(-F.col("votes"), (~F.col("own")).alias("moved"), "label"))
+    best = counted.groupBy(node).agg(first.alias("best"))
+    return best.select(node, F.col("best.label").alias("label"), "best.moved")
 
 
 def communities(links: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Label every node of ``links``, distinct pairs of ``owner`` and ``thing``.
 
     An owner starts with its own name as label.  In every round all things
-    follow their owners, then all owners their things.  Returns (node,
+    follow their owners, then all owners their things.  Once a round moves no
+    label, later ones would not either, and it ends.  Returns (node,
     community).  The names of owners and things must differ.
     """
-    spark = links.sparkSession
-    state = links.select("owner", "thing", F.col("owner").alias("owner_label"), F.lit(None).cast("string").alias("thing_label"))
-    path = None
+    links, links_path = write_intermediate(links, "communities")
+    owners = links.select("owner", F.col("owner").alias("label")).distinct()
+    things = links.select("thing", F.col("owner").alias("label")).limit(0)
+    old: list[str] = []
     for _ in range(rounds):
-        things = _follow(state, "thing", "thing_label", "owner_label")
-        state, new_path = write_intermediate(_follow(things, "owner", "owner_label", "thing_label"), "communities")
-        if path is not None:
-            remove_intermediate(spark, path)
-        path = new_path
-    ends = F.array(
-        F.struct(F.col("owner").alias("node"), F.col("owner_label").alias("community")),
-        F.struct(F.col("thing").alias("node"), F.col("thing_label").alias("community")),
+        things, things_path = write_intermediate(_follow(links, "thing", "owner", things, owners), "communities")
+        owners, owners_path = write_intermediate(_follow(links, "owner", "thing", owners, things), "communities")
+        for path in old:
+            remove_intermediate(links.sparkSession, path)
+        old = [things_path, owners_path]
+        if things.where("moved").isEmpty() and owners.where("moved").isEmpty():
+            break
+    remove_intermediate(links.sparkSession, links_path)
+    return owners.select(F.col("owner").alias("node"), F.col("label").alias("community")).unionByName(
+        things.select(F.col("thing").alias("node"), F.col("label").alias("community"))
     )
-    return state.select(F.inline(ends)).distinct()

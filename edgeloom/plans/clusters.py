@@ -3,7 +3,8 @@
 Both graphs keep giant components: an all-zero device id that links
 thousands of people makes one big cluster, which is the signal these
 reports exist to show.  Component labels come from
-:func:`edgeloom.operators.components.connected_components`.
+:func:`edgeloom.operators.components.connected_components`, which goes over
+numbers here, as names would take most of every shuffle.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from edgeloom.operators.communities import communities
 from edgeloom.operators.components import connected_components
 from edgeloom.operators.edges import EDGE_COLUMNS, NULL_NODES, OPT_OUT_NODE, merges
 from edgeloom.operators.joins import join_grouped
+from edgeloom.operators.node_numbers import number_nodes, to_names, to_numbers
 from edgeloom.plans.runs import run_edges, run_feed
 from edgeloom.sources.tables import SOR_EDGES, read_table
 from edgeloom.sources.workspace import cut_lineage
@@ -33,17 +35,25 @@ def merge_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     return m.select(F.col("NodeXIdVal").alias("a"), F.col("NodeYIdVal").alias("b"))
 
 
+def numbered_clusters(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The components of ``pairs`` by node numbers, and the nodes' numbers."""
+    graph = cut_lineage(pairs.distinct(), "graph")
+    numbers = number_nodes(graph)
+    return connected_components(to_numbers(graph, numbers)), numbers
+
+
 def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every node of the merge graph with its cluster's smallest node."""
-    return connected_components(merge_graph(spark, tables_dir))
+    labels, numbers = numbered_clusters(merge_graph(spark, tables_dir))
+    return to_names(labels, numbers, ["cluster", "node"])
 
 
 def cluster_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many clusters have each size, and their most individuals."""
-    labels = identity_clusters(spark, tables_dir)
-    per_cluster = labels.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("size"),
-        F.count_if(F.col("node").startswith(ids.X_PROVIDER)).alias("individuals"),
+    labels, numbers = numbered_clusters(merge_graph(spark, tables_dir))
+    individual = numbers.select(F.col("number").alias("node"), F.col("name").startswith(ids.X_PROVIDER).alias("individual"))
+    per_cluster = labels.join(individual, "node").groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("size"), F.count_if("individual").alias("individuals")
     )
     return per_cluster.groupBy("size").agg(
         F.count(F.lit(1)).alias("clusters"), F.max("individuals").alias("max_individuals")
@@ -54,8 +64,11 @@ def cluster_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every node with its cluster and, within it, the community of
     individuals that share most of their cookies and devices."""
     graph = cut_lineage(merge_graph(spark, tables_dir).distinct(), "merge-graph")
-    groups = communities(graph.select(F.col("a").alias("owner"), F.col("b").alias("thing")))
-    return connected_components(graph).join(groups, "node").select("node", "cluster", "community")
+    numbers = number_nodes(graph)
+    links = cut_lineage(to_numbers(graph, numbers), "merge-graph")
+    groups = communities(links.select(F.col("a").alias("owner"), F.col("b").alias("thing")))
+    found = connected_components(links).join(groups, "node").select("node", "cluster", "community")
+    return to_names(found, numbers, ["cluster", "community", "node"])
 
 
 def household_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,11 +86,15 @@ def household_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     house = F.when(
         ids.household_shaped("household_id"), F.concat(F.lit("H:"), F.col("household_id"))
     )
+    # A link to itself keeps a person without device and household.
     links = feed.select(
-        person.alias("a"), F.explode(F.array(device, house)).alias("b")
+        person.alias("a"), F.explode(F.array(person, device, house)).alias("b")
     ).where(F.col("b").isNotNull())
-    people = feed.select(person.alias("node"), F.col("individual_id")).distinct()
-    labels = connected_components(links, people.select("node"))
-    tagged = people.join(labels, "node")
-    sizes = tagged.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    return join_grouped(tagged, sizes, "cluster").select("individual_id", "cluster", "size")
+    labels, numbers = numbered_clusters(links)
+    people = numbers.where(F.col("name").startswith("I:")).select(
+        F.col("number").alias("node"), F.expr("substring(name, 3)").alias("individual_id")
+    )
+    members = labels.join(people.select("node"), "node")
+    sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
+    sized = to_names(join_grouped(members, sizes, "cluster"), numbers, ["cluster"])
+    return sized.join(people, "node").select("individual_id", "cluster", "size")

@@ -1,8 +1,10 @@
 import random
 from collections import Counter
+from unittest import mock
 
 import pytest
 
+from edgeloom.operators import communities as module
 from edgeloom.operators.communities import communities
 from edgeloom.plans.clusters import cluster_communities, identity_clusters, merge_graph
 
@@ -44,6 +46,13 @@ def test_matches_a_plain_version(spark):
     assert run(spark, links) == slow(links)
 
 
+def test_ends_once_no_label_moves(spark):
+    with mock.patch.object(module, "write_intermediate", wraps=module.write_intermediate) as write:
+        assert run(spark, {("x1", "y"), ("x2", "y")}) == {"x1": "x1", "x2": "x1", "y": "x1"}
+    # The links, then both sides in a round that moves labels and one that does not.
+    assert write.call_count == 5
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_communities_stay_inside_clusters(spark, data_root, scale):
     tables = f"{data_root}/{scale}"
