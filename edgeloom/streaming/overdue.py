@@ -26,7 +26,12 @@ from edgeloom.config import DEFAULT_LAYOUT, FeedLayout
 from edgeloom.functions.times import ntz
 from edgeloom.sources import manifest as M
 from edgeloom.sources.store import path_exists
-from edgeloom.streaming.monitors import LISTING_SCHEMA, PROCESS_LOG_SCHEMA
+from edgeloom.streaming.monitors import (
+    FILE_STATE_PARTITIONS,
+    LISTING_SCHEMA,
+    PROCESS_LOG_SCHEMA,
+    at_most_partitions,
+)
 from edgeloom.streaming.sources import json_stream
 from edgeloom.streaming.versions import write_version
 
@@ -61,7 +66,8 @@ def _write_alerts(alerts: DataFrame, table: str, checkpoint: str, available_now:
         write_version(batch, batch_id, table)
 
     writer = alerts.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    with at_most_partitions(alerts.sparkSession, FILE_STATE_PARTITIONS):
+        return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def read_alerts(spark: SparkSession, table: str, schema: str) -> DataFrame:

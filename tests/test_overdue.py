@@ -51,6 +51,23 @@ def test_files_never_logged_are_reported_once(spark, tmp_path):
     assert run() == first
 
 
+def test_small_join_state_has_few_partitions(spark, tmp_path):
+    listing, ledger, out, checkpoint = (str(tmp_path / n) for n in ("listing", "ledger", "out", "checkpoint"))
+    add_file(listing, 1, [listed("never", 0), listed("clock", 90)])
+    add_file(ledger, 1, [logged("clock", 91)])
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 40)
+    try:
+        O.start_unlogged_files(spark, listing, ledger, out, checkpoint).awaitTermination()
+        assert spark.conf.get(setting) == "40"
+    finally:
+        spark.conf.set(setting, before)
+    assert [r.object_key for r in O.unlogged_files(spark, out).collect()] == [PREFIX + "never"]
+    partitions = [p for p in os.listdir(f"{checkpoint}/state/0") if p.isdigit()]
+    assert len(partitions) == O.FILE_STATE_PARTITIONS
+
+
 def event(log_id, seq, started, ended, path="f", process=2):
     return {"log_id": log_id, "run_id": "r", "seq": seq, "source_path": path, "started_at": at(started), "ended_at": ended, "process_id": process}
 
