@@ -9,17 +9,18 @@ component's smallest node, in O(log^2 n) rounds.  Edges are kept as
 * ``m(u)`` = the smallest of u and its smaller neighbours: a grouped min
   over edges keyed by ``hi``, aggregated partially before the shuffle;
 * Large-Star joins each edge's ``lo`` to m and emits (m(lo), hi);
-* Small-Star joins each edge's ``hi`` to m and emits (m(hi), lo) and
-  (m(hi), hi).
+* Small-Star joins each edge's ``hi`` to m and emits (m(hi), lo), or
+  (m(hi), hi) where lo is m(hi) itself.
 
 It has converged when every ``hi`` has exactly one ``lo`` and no node is
 both: then each component is one star whose centre, being smaller than
 all its leaves, is the component's smallest node.
 
-Every step emits at most one edge per input edge plus one per node, so a
+Every step emits at most one edge per input edge, so a
 hot node (a device shared by millions) costs work linear in its degree.
 The joins to m go through :func:`edgeloom.operators.joins.join_grouped`,
-so adaptive execution can split a hot node's partition.
+which deals the edges of hot nodes over many partitions.  Which nodes are
+hot is counted together with the test for convergence.
 Each round's edges are written to the shared folder, which cuts the
 lineage and survives executor loss; the round before is then deleted.
 """
@@ -29,7 +30,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeloom.operators.joins import join_grouped
+from edgeloom.operators.joins import FREQUENT_ROWS, join_grouped
 from edgeloom.sources.workspace import remove_intermediate, write_intermediate
 
 
@@ -47,24 +48,26 @@ def _min_smaller(edges: DataFrame, node: str) -> DataFrame:
     return edges.groupBy(F.col("hi").alias(node)).agg(F.min("lo").alias("m"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    joined = join_grouped(edges, _min_smaller(edges, "lo"), "lo", "left")
+def _large_star(edges: DataFrame, hot: list) -> DataFrame:
+    joined = join_grouped(edges, _min_smaller(edges, "lo"), "lo", "left", hot)
     # Repeated edges do not change Small-Star's result, so the distinct
     # waits for the end of the round.
     return _links(joined.select(F.coalesce("m", "lo").alias("a"), F.col("hi").alias("b")))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    m = _min_smaller(edges, "hi")
-    to_center = join_grouped(edges, m, "hi").select(F.col("m").alias("a"), F.col("lo").alias("b"))
-    center = m.select(F.col("m").alias("a"), F.col("hi").alias("b"))
-    return _links(to_center.unionByName(center)).distinct()
+def _small_star(edges: DataFrame, hot: list) -> DataFrame:
+    # Large-Star leaves every ``hi`` as it was, so the same nodes are hot.
+    joined = join_grouped(edges, _min_smaller(edges, "hi"), "hi", frequent=hot)
+    # The edge to m itself stands for m's link to ``hi``.
+    other = F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo"))
+    return _links(joined.select(F.col("m").alias("a"), other.alias("b"))).distinct()
 
 
-def _converged(edges: DataFrame) -> bool:
-    """A star forest: every ``hi`` has one ``lo``, and no ``lo`` is a ``hi``.
+def _state(edges: DataFrame) -> tuple[bool, list]:
+    """Whether the edges are a star forest, and their hot nodes.
 
-    One aggregation over both ends of every edge answers both questions.
+    In a star forest every ``hi`` has one ``lo``, and no ``lo`` is a ``hi``.
+    One aggregation over both ends of every edge answers all questions.
     """
     ends = edges.select(
         F.inline(
@@ -74,8 +77,13 @@ def _converged(edges: DataFrame) -> bool:
             )
         )
     )
-    per_node = ends.groupBy("n").agg(F.sum("as_hi").alias("his"), F.max("as_lo").alias("lo"))
-    return per_node.where((F.col("his") > 1) | ((F.col("his") > 0) & (F.col("lo") > 0))).isEmpty()
+    per_node = ends.groupBy("n").agg(F.sum("as_hi").alias("his"), F.sum("as_lo").alias("los"))
+    moving = (F.col("his") > 1) | ((F.col("his") > 0) & (F.col("los") > 0))
+    found = per_node.agg(
+        F.count_if(moving).alias("moving"),
+        F.collect_list(F.when(F.greatest("his", "los") > FREQUENT_ROWS, F.col("n"))).alias("hot"),
+    ).first()
+    return found.moving == 0, found.hot
 
 
 def connected_components(pairs: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 100) -> DataFrame:
@@ -92,16 +100,18 @@ def connected_components(pairs: DataFrame, nodes: DataFrame | None = None, max_r
     # in this first table as an edge with equal ends.
     graph, _ = write_intermediate(_orient(pairs).distinct(), "components")
     edges, path = graph.where(F.col("lo") != F.col("hi")), None
+    done, hot = _state(edges)
     for _ in range(max_rounds):
-        edges, new_path = write_intermediate(_small_star(_large_star(edges)), "components")
+        if done:
+            break
+        edges, new_path = write_intermediate(_small_star(_large_star(edges, hot), hot), "components")
         # The previous round's table is no longer read: drop it, so the
         # rounds never hold more than two copies of the edges.
         if path is not None:
             remove_intermediate(spark, path)
         path = new_path
-        if _converged(edges):
-            break
-    else:
+        done, hot = _state(edges)
+    if not done:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     labels = edges.select(F.col("hi").alias("node"), F.col("lo").alias("cluster")).unionByName(
         edges.select(F.col("lo").alias("node"), F.col("lo").alias("cluster")).distinct()

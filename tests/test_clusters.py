@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from edgeloom.operators import components
 from edgeloom.operators.components import connected_components
 from edgeloom.plans import clusters as C
 
@@ -50,6 +51,12 @@ def test_random_graphs(spark, seed):
     assert _cc(spark, pairs) == brute_force(pairs)
 
 
+def test_hot_nodes(spark, monkeypatch):
+    monkeypatch.setattr(components, "FREQUENT_ROWS", 5)
+    pairs = [(f"a{i:02d}", "device") for i in range(40)] + [("a00", f"z{i:02d}") for i in range(40)] + [("b", "c")]
+    assert _cc(spark, pairs) == brute_force(pairs)
+
+
 def test_non_ascii_order_is_byte_order(spark):
     pairs = [("é", "z"), ("z", "Z"), ("😀", "a")]
     assert _cc(spark, pairs) == brute_force(pairs)

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from edgeloom.operators import joins
 from edgeloom.operators.joins import join_grouped
 
 
@@ -40,3 +41,24 @@ def test_rows_and_nulls(spark):
     assert inner == {(1, "a", 10), (1, "b", 10)}
     left = {tuple(r) for r in join_grouped(rows, grouped, "k", "left").collect()}
     assert left == {(1, "a", 10), (1, "b", 10), (2, "c", None), (None, "d", None)}
+
+
+def test_frequent_key_is_dealt_over_partitions(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FREQUENT_ROWS", 1000)
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for k, v in limits.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(20_000).select(F.when(F.col("id") > 100, F.lit(7)).otherwise(F.col("id")).alias("k"), "id")
+        frequent = joins.frequent_values(rows, "k")
+        assert frequent == [7]
+        grouped = rows.groupBy("k").agg(F.min("id").alias("m"))
+        joined = join_grouped(rows, grouped, "k", "left", frequent)
+        assert joined.columns == ["k", "id", "m"]
+        counts = joined.agg(F.count("m"), F.count_distinct("id"), F.count_if((F.col("k") == 7) & (F.col("m") == 7)))
+        assert tuple(counts.first()) == (20_000, 20_000, 19_900)
+        largest = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert largest < 10_000
+    finally:
+        for k in limits:
+            spark.conf.unset(k)
