@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgeloom.operators.joins import frequent_values, join_grouped
 from edgeloom.sources.workspace import cut_lineage
 
 
@@ -30,10 +31,14 @@ def to_numbers(pairs: DataFrame, numbers: DataFrame) -> DataFrame:
     return pairs.select(F.col("a_number").alias("a"), F.col("b_number").alias("b"))
 
 
-def to_names(rows: DataFrame, numbers: DataFrame, columns: list[str]) -> DataFrame:
-    """``rows`` with names for the numbers in ``columns``."""
+def to_names(rows: DataFrame, numbers: DataFrame, columns: list[str], grouped: list[str] | None = None) -> DataFrame:
+    """``rows`` with names for the numbers in ``columns``.
+
+    Columns in ``grouped`` may hold the same number in very many rows.
+    """
     order = rows.columns
+    frequent = {c: frequent_values(rows, c) for c in grouped or []}
     for c in columns:
         named = numbers.select(F.col("number").alias(c), F.col("name").alias(f"{c}_name"))
-        rows = rows.join(named, c).drop(c).withColumnRenamed(f"{c}_name", c)
+        rows = join_grouped(rows, named, c, frequent=frequent.get(c)).drop(c).withColumnRenamed(f"{c}_name", c)
     return rows.select(*order)

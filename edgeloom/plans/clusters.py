@@ -45,7 +45,7 @@ def numbered_clusters(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every node of the merge graph with its cluster's smallest node."""
     labels, numbers = numbered_clusters(merge_graph(spark, tables_dir))
-    return to_names(labels, numbers, ["cluster", "node"])
+    return to_names(labels, numbers, ["cluster", "node"], grouped=["cluster"])
 
 
 def cluster_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def cluster_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
     links = cut_lineage(to_numbers(graph, numbers), "merge-graph")
     groups = communities(links.select(F.col("a").alias("owner"), F.col("b").alias("thing")))
     found = connected_components(links).join(groups, "node").select("node", "cluster", "community")
-    return to_names(found, numbers, ["cluster", "community", "node"])
+    return to_names(found, numbers, ["cluster", "community", "node"], grouped=["cluster", "community"])
 
 
 def household_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
