@@ -16,7 +16,7 @@ from edgeloom.functions import ids
 from edgeloom.operators.communities import communities
 from edgeloom.operators.components import connected_components
 from edgeloom.operators.edges import EDGE_COLUMNS, NULL_NODES, OPT_OUT_NODE, merges
-from edgeloom.operators.joins import join_grouped
+from edgeloom.operators.joins import frequent_values, join_grouped
 from edgeloom.operators.node_numbers import number_nodes, to_names, to_numbers
 from edgeloom.plans.runs import run_edges, run_feed
 from edgeloom.sources.tables import SOR_EDGES, read_table
@@ -96,5 +96,7 @@ def household_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     members = labels.join(people.select("node"), "node")
     sizes = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"))
-    sized = to_names(join_grouped(members, sizes, "cluster"), numbers, ["cluster"])
-    return sized.join(people, "node").select("individual_id", "cluster", "size")
+    # Each cluster's name and size meet first, so its members are joined once.
+    heads = sizes.join(numbers.select(F.col("number").alias("cluster"), "name"), "cluster")
+    sized = join_grouped(members, heads, "cluster", frequent=frequent_values(labels, "cluster"))
+    return sized.join(people, "node").select("individual_id", F.col("name").alias("cluster"), "size")
