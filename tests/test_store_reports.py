@@ -145,3 +145,16 @@ def test_run_keys_meet_the_store_before_any_exchange(spark, data_root):
     scan = next(i for i, line in enumerate(lines) if "Scan parquet" in line and "sor_edges" in line)
     meet = max(i for i, line in enumerate(lines[:scan]) if "LeftSemi" in line)
     assert not any("Exchange" in line for line in lines[meet:scan])
+
+
+def test_merge_files_are_shared_among_dates(spark, tmp_path):
+    # Edges made up for the test: one large day and ten small ones.
+    day = F.when(F.col("id") < 4000, F.lit("2024-03-01")).otherwise(F.concat(F.lit("2024-02-1"), F.col("id") % 10))
+    edges = spark.range(4500).select(
+        *[F.col("id").cast("string").alias(c) for c in EDGE_COLUMNS[:9]], day.alias("date"), F.lit("merge").alias("type")
+    )
+    write_edges(edges, str(tmp_path / "store"), 20)
+    held = read_store(spark, str(tmp_path / "store"), with_file=True)
+    files = {r.date: r.files for r in held.groupBy("date").agg(F.count_distinct("part_file").alias("files")).collect()}
+    assert held.count() == 4500 and len(files) == 11
+    assert 1 < files.pop("2024-03-01") <= 18 and set(files.values()) == {1}
