@@ -39,7 +39,9 @@ def erase_opted_out(spark: SparkSession, store: str, folder: str, max_files: int
     last_detach = cut_lineage(last_detach, "opt-outs")
     dated = merges(held).where(F.col("date").isNotNull())
     erased = F.coalesce(F.col("date") < F.col("last_detach"), F.lit(False))
-    judged = join_grouped(dated, last_detach, "NodeYIdVal", "left").withColumn("erased", erased)
+    judged = join_grouped(dated, last_detach, "NodeYIdVal", "left").select(*EDGE_COLUMNS, erased.alias("erased"))
+    # Both the report and the rewrite read it.
+    judged = cut_lineage(judged, "judged-merges")
     report = judged.groupBy("date").agg(
         F.count(F.lit(1)).alias("rows_before"),
         F.count_if(~F.col("erased")).alias("rows_after"),
