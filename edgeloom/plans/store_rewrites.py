@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeloom.functions import ids
-from edgeloom.operators.edges import EDGE_COLUMNS, NULL_NODES, build_edges, detaches, merges
+from edgeloom.operators.edges import EDGE_COLUMNS, NULL_NODES, detaches, edge_keys, edges_from_keys, merges
 from edgeloom.operators.joins import join_grouped
 from edgeloom.sources.published import PUBLISH_FILES, in_directories, publish, published_steps, stage_edges
 from edgeloom.sources.workspace import cut_lineage
@@ -74,13 +74,21 @@ def replace_run_edges(
     Returns the edges that only the store before (``removed``) or only the
     store after (``added``) holds.
     """
-    seen = published_steps(spark, store)
-    if name in seen:
-        return spark.createDataFrame([], ", ".join(f"{c} string" for c in [*EDGE_COLUMNS, "change"]))
     steps = published.select(*EDGE_COLUMNS, F.lit(-1).alias("step")).unionByName(
         corrected.select(*EDGE_COLUMNS, F.lit(1).alias("step"))
     )
     steps = steps.groupBy(*EDGE_COLUMNS).agg(F.sum("step").alias("step")).where(F.col("step") != 0)
+    return apply_steps(spark, store, folder, name, steps, max_files)
+
+
+def apply_steps(
+    spark: SparkSession, store: str, folder: str, name: str, steps: DataFrame, max_files: int = PUBLISH_FILES
+) -> DataFrame:
+    """Take one copy of each edge with ``step`` -1 out of the store and add
+    one of each with 1; see :func:`replace_run_edges`."""
+    seen = published_steps(spark, store)
+    if name in seen:
+        return spark.createDataFrame([], ", ".join(f"{c} string" for c in [*EDGE_COLUMNS, "change"]))
     steps = cut_lineage(steps, "correction")
     # One entry per date and type.
     changed = {(r.date, r.type) for r in steps.select("date", "type").distinct().collect()}
@@ -110,7 +118,28 @@ def relabel_deliveries(
 
     ``feed`` holds the run's typed rows as delivered.
     """
-    right = F.when(F.col("dataset_type") == labelled, F.lit(meant)).otherwise(F.col("dataset_type"))
-    return replace_run_edges(
-        spark, store, folder, name, build_edges(feed), build_edges(feed.withColumn("dataset_type", right))
+    return apply_steps(spark, store, folder, name, relabelled_edges(feed, labelled, meant))
+
+
+def relabelled_edges(feed: DataFrame, labelled: str, meant: str) -> DataFrame:
+    """The edges that only the feed as delivered (``step`` -1) or only the
+    relabelled feed (1) gives.
+
+    The edges are built and grouped once for both: a mislabelled row counts
+    under its old type and its new one, any other row for both at once.
+    """
+
+    def version(dataset_type, old: bool, new: bool):
+        return F.struct(dataset_type.alias("dataset_type"), F.lit(old).alias("old"), F.lit(new).alias("new"))
+
+    as_read = F.col("dataset_type")
+    versions = F.when(
+        as_read == labelled, F.array(version(as_read, True, False), version(F.lit(meant), False, True))
+    ).otherwise(F.array(version(as_read, True, True)))
+    rows = feed.select("device_id", "individual_id", "household_id", "feed_date", F.inline(versions))
+    keys = edge_keys(rows, keep=["old", "new"])
+    keys = keys.groupBy(*(c for c in keys.columns if c not in ("old", "new"))).agg(
+        F.max("old").alias("old"), F.max("new").alias("new")
     )
+    changed = keys.where(F.col("old") != F.col("new"))
+    return edges_from_keys(changed, F.when(F.col("new"), 1).otherwise(-1).alias("step"))

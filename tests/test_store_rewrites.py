@@ -3,8 +3,8 @@ import uuid
 
 import pytest
 
-from edgeloom.operators.edges import EDGE_COLUMNS
-from edgeloom.plans.store_rewrites import erase_opted_out, replace_run_edges
+from edgeloom.operators.edges import EDGE_COLUMNS, build_edges
+from edgeloom.plans.store_rewrites import erase_opted_out, relabelled_edges, replace_run_edges
 from edgeloom.sources import published as P
 
 SCHEMA = ", ".join(f"{c} string" for c in EDGE_COLUMNS)
@@ -111,3 +111,16 @@ def test_correction_takes_one_copy_and_applies_once(spark, store):
     assert _rows(spark.table(name)) == expected
     assert replace_run_edges(spark, name, folder, "fix", published, corrected).count() == 0
     assert _rows(spark.table(name)) == expected
+
+
+def test_relabelled_edges_come_from_one_grouping(spark):
+    # Made-up rows: the second device was also delivered under a right label.
+    rows = [("c1", "XYa", "UNMATCHED", "2024-01-01", "cookie"), ("c2", "XYa", "UNMATCHED", "2024-01-01", "cookie"),
+            ("c2", "XYa", "UNMATCHED", "2024-01-01", "Mobile"), ("c3", "0", None, "2024-01-01", None)]
+    feed = spark.createDataFrame(rows, "device_id string, individual_id string, household_id string, feed_date string, dataset_type string")
+    right = feed.replace("cookie", "Cookie", "dataset_type")
+    steps = relabelled_edges(feed, "cookie", "Cookie")
+    assert steps._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    old, new = (set(map(tuple, build_edges(f).collect())) for f in (feed, right))
+    assert sorted(map(tuple, steps.collect())) == sorted([(*e, -1) for e in old - new] + [(*e, 1) for e in new - old])
+    assert {(r.NodeYIdVal, r.step) for r in steps.collect()} == {("MBc1", -1), ("NMc1", 1), ("NMc2", 1)}
